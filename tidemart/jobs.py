@@ -7,13 +7,22 @@ work itself lives in ``plans``, ``operators``, ``storage`` and ``streaming``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemart.operators import profile
-from tidemart.plans import checks, quality_runs, reports, star
+from tidemart.operators.dedup import keep_last as keep_last_rows
+from tidemart.plans import analytics, archive, checks, etl, quality_runs, reports, star
+from tidemart.session import fresh_dir
 from tidemart.sources.catalog import ALL_TABLES, Tables
 
 
+def default_run_date() -> dt.date:
+    """Runs are dated by the day they process, today unless given."""
+    return dt.date.today()
+
+
 def _fact(spark: SparkSession, folder: str, with_line_id: bool = False) -> DataFrame:
     return star.fact_from_tables(Tables(spark, folder), with_line_id)
 
@@ -257,6 +266,113 @@ def approx_sales_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_sales_quantiles(_fact(spark, folder))
 
 
+# --- archived layouts and analyses ---------------------------------------------
+
+def dim_customers_numbered(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return archive.dim_customers_numbered(t["media_customer"], t["trade_customers"])
+
+
+def fact_orders_sequential(spark: SparkSession, folder: str) -> DataFrame:
+    return archive.fact_orders_sequential(_fact(spark, folder, with_line_id=True))
+
+
+def dim_employees_padded(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return archive.dim_employees_padded(t["media_employee"], t["trade_employees"])
+
+
+def employee_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.employee_hierarchy(t["media_employee"], t["trade_employees"])
+
+
+def hierarchy_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.hierarchy_rollup(t["media_employee"], t["trade_employees"],
+                                      _fact(spark, folder))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.customer_segments(analytics.order_lines(
+        t["media_invoice"], t["media_invoice_line"], t["trade_orders"], t["trade_order_details"]))
+
+
+def artist_album_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.artist_album_counts(Tables(spark, folder)["media_track"])
+
+
+def top_artists(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_artists(Tables(spark, folder)["media_track"])
+
+
+def first_albums_by_artist(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.first_albums_by_artist(Tables(spark, folder)["media_track"])
+
+
+def keep_last(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest entry (greatest LineId) per order and product of the trade lines."""
+    return keep_last_rows(Tables(spark, folder)["trade_order_details"], ["OrderID", "ProductID"],
+                          "LineId")
+
+
+# --- runs that write -------------------------------------------------------------
+
+def clean_all_sources(spark: SparkSession, folder: str, run_date=None,
+                      work_root: str | None = None) -> DataFrame:
+    work_root = work_root or fresh_dir(spark, "clean_all_sources")
+    return etl.clean_all_sources(spark, Tables(spark, folder), f"{work_root}/clean",
+                                 run_date or default_run_date())
+
+
+def quality_report_run(spark: SparkSession, folder: str, run_date=None,
+                       work_root: str | None = None) -> DataFrame:
+    work_root = work_root or fresh_dir(spark, "quality_report_run")
+    summary, _ = etl.quality_report_run(spark, Tables(spark, folder), work_root,
+                                        run_date or default_run_date())
+    return summary
+
+
+def master_etl(spark: SparkSession, folder: str, run_date=None,
+               work_root: str | None = None) -> DataFrame:
+    work_root = work_root or fresh_dir(spark, "master_etl")
+    return etl.master_etl(spark, folder, work_root, run_date or default_run_date())
+
+
+def load_check(spark: SparkSession, folder: str, run_date=None,
+               work_root: str | None = None) -> DataFrame:
+    work_root = work_root or fresh_dir(spark, "load_check")
+    etl.master_etl(spark, folder, work_root, run_date or default_run_date())
+    return etl.load_check(spark, f"{work_root}/mart")
+
+
+def mart_load_dimensions(spark: SparkSession, folder: str,
+                         work_root: str | None = None) -> DataFrame:
+    work_root = work_root or fresh_dir(spark, "mart_load_dimensions")
+    return etl.mart_load_dimensions(spark, Tables(spark, folder), f"{work_root}/mart")
+
+
+def rejected_rows(spark: SparkSession, folder: str, run_date=None,
+                  work_root: str | None = None) -> DataFrame:
+    work_root = work_root or fresh_dir(spark, "rejected_rows")
+    return etl.rejected_rows(spark, Tables(spark, folder)["trade_order_details"], work_root,
+                             run_date or default_run_date())
+
+
+def mart_full_refresh(spark: SparkSession, folder: str,
+                      work_root: str | None = None) -> DataFrame:
+    work_root = work_root or fresh_dir(spark, "mart_full_refresh")
+    return etl.full_refresh_fact(spark, _fact(spark, folder), f"{work_root}/mart")
+
+
+def mart_table_contract(spark: SparkSession, folder: str,
+                        work_root: str | None = None) -> DataFrame:
+    work_root = work_root or fresh_dir(spark, "mart_table_contract")
+    return etl.table_contract(spark, dim_products(spark, folder), f"{work_root}/mart",
+                              "dim_products")
+
+
 def _union(frames) -> DataFrame:
     frames = list(frames)
     out = frames[0]
