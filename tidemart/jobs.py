@@ -15,7 +15,8 @@ from tidemart.operators import profile
 from tidemart.operators.dedup import keep_last as keep_last_rows
 from tidemart.plans import analytics, archive, checks, etl, quality_runs, reports, star
 from tidemart.session import fresh_dir
-from tidemart.sources.catalog import ALL_TABLES, Tables
+from tidemart.sources.catalog import ALL_TABLES, Tables, table_path
+from tidemart.streaming import jobs as streams
 
 
 def default_run_date() -> dt.date:
@@ -373,6 +374,54 @@ def mart_table_contract(spark: SparkSession, folder: str,
                               "dim_products")
 
 
+# --- streaming ---------------------------------------------------------------------
+
+def stream_fact_upsert(spark: SparkSession, folder: str,
+                       work_root: str | None = None) -> DataFrame:
+    work_root = work_root or fresh_dir(spark, "stream_fact_upsert")
+    return streams.stream_fact_upsert(spark, table_path(folder, "trade_order_details"),
+                                      Tables(spark, folder)["trade_orders"], work_root)
+
+
+def stream_daily_sales(spark: SparkSession, folder: str,
+                       work_root: str | None = None) -> DataFrame:
+    work_root = work_root or fresh_dir(spark, "stream_daily_sales")
+    t = Tables(spark, folder)
+    return streams.stream_daily_sales(spark, table_path(folder, "media_invoice_line"),
+                                      t["media_invoice"], table_path(folder, "trade_order_details"),
+                                      t["trade_orders"], work_root)
+
+
+def stream_windowed_sales_watermark(spark: SparkSession, folder: str,
+                                    work_root: str | None = None) -> DataFrame:
+    work_root = work_root or fresh_dir(spark, "stream_windowed_sales")
+    t = Tables(spark, folder)
+    return streams.stream_windowed_sales(spark, table_path(folder, "media_invoice_line"),
+                                         t["media_invoice"],
+                                         table_path(folder, "trade_order_details"),
+                                         t["trade_orders"], work_root)
+
+
+def stream_dedup_lines(spark: SparkSession, folder: str,
+                       work_root: str | None = None) -> DataFrame:
+    work_root = work_root or fresh_dir(spark, "stream_dedup_lines")
+    return streams.stream_dedup_lines(spark, table_path(folder, "media_invoice_line"), work_root)
+
+
+def stream_quality_monitor(spark: SparkSession, folder: str,
+                           work_root: str | None = None) -> DataFrame:
+    work_root = work_root or fresh_dir(spark, "stream_quality_monitor")
+    paths = {name: table_path(folder, name) for name in LINE_TABLES}
+    return streams.stream_quality_monitor(spark, paths, work_root)
+
+
+def stream_first_orders(spark: SparkSession, folder: str,
+                        work_root: str | None = None) -> DataFrame:
+    work_root = work_root or fresh_dir(spark, "stream_first_orders")
+    return streams.stream_first_orders(spark, table_path(folder, "media_invoice"),
+                                       table_path(folder, "trade_orders"), work_root)
+
+
 def _union(frames) -> DataFrame:
     frames = list(frames)
     out = frames[0]

@@ -140,9 +140,9 @@ def upsert(spark: SparkSession, mart_root: str, table: str, batch: DataFrame,
     fresh = keep_last(batch.filter(~bad).select(*carried), keys, order)
     typed = conform(fresh, stored_schema)
     if keep_order:
-        merged = keep_last(stored.unionByName(typed), keys, order_by)
+        merged = keep_last(stored.unionByName(typed), keys, order_by).select(*stored.columns)
     else:
-        kept = stored.join(typed.select(*keys), keys, "left_anti")
+        kept = stored.join(typed.select(*keys), keys, "left_anti").select(*stored.columns)
         merged = kept.unionByName(typed)
     versioned.write_version(merged, root, sort_by=keys)
     return rejects
