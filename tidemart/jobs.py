@@ -15,6 +15,7 @@ from tidemart.operators import profile
 from tidemart.operators.dedup import keep_last as keep_last_rows
 from tidemart.plans import analytics, archive, checks, etl, quality_runs, reports, star
 from tidemart.session import fresh_dir
+from tidemart.sinks import database
 from tidemart.sources.catalog import ALL_TABLES, Tables, table_path
 from tidemart.streaming import jobs as streams
 
@@ -374,6 +375,30 @@ def mart_table_contract(spark: SparkSession, folder: str,
                               "dim_products")
 
 
+EXPORT_URL_CONF = "spark.tidemart.export.url"
+
+
+def database_export(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
+    """Replace table dim_customers of the export database (batches of 1,000
+    rows) and read it back.
+
+    The database is ``url``, else the session setting
+    ``spark.tidemart.export.url``; without either, an embedded Derby
+    database in a new folder under the shared folder is used, which only this
+    Spark process can open.
+    """
+    url = url or spark.conf.get(EXPORT_URL_CONF, None)
+    driver = None
+    if not url:
+        folder_root = fresh_dir(spark, "export_db")
+        if "://" in folder_root and not folder_root.startswith("file:"):
+            raise ValueError(f"set {EXPORT_URL_CONF}: an embedded database needs a local folder")
+        url, driver = database.derby_url(f"{folder_root}/db"), database.DERBY_DRIVER
+    database.export_table(dim_customers(spark, folder), url, "dim_customers", batch_size=1000,
+                          driver=driver)
+    return database.read_table(spark, url, "dim_customers", driver=driver)
+
+
 # --- streaming ---------------------------------------------------------------------
 
 def stream_fact_upsert(spark: SparkSession, folder: str,

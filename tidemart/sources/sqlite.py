@@ -1,0 +1,131 @@
+"""Parallel scans of a table in a single-file SQLite database.
+
+A Spark Python data source: the driver reads only the table's rowid range and
+splits it into ranges; each range is read by its own task on an executor and
+returned as Arrow batches typed by the declared schema.  The database file
+must be readable at the same path from every executor (a shared mount).
+Table names are quoted, so names with spaces work; a missing table is an
+error.  SQLite stores NaN as NULL, so NaN reads back as NULL.
+
+Usage::
+
+    register(spark)
+    df = (spark.read.format("sqlite_table").schema("LineId long, ...")
+          .option("path", "/shared/trade.db").option("table", "Order Details")
+          .option("numPartitions", 64).load())
+"""
+
+from __future__ import annotations
+
+import sqlite3
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import (BooleanType, DoubleType, FloatType, IntegerType, LongType,
+                               ShortType, StringType, StructType)
+
+FORMAT = "sqlite_table"
+BATCH_ROWS = 10_000
+
+
+def quote_identifier(name: str) -> str:
+    """An SQL identifier in double quotes, inner quotes doubled."""
+    return '"' + name.replace('"', '""') + '"'
+
+
+def _connect(path: str) -> sqlite3.Connection:
+    return sqlite3.connect(f"file:{path}?mode=ro", uri=True)
+
+
+def _table_exists(conn: sqlite3.Connection, table: str) -> bool:
+    row = conn.execute("SELECT 1 FROM sqlite_master WHERE type IN ('table', 'view') AND name = ?",
+                       (table,)).fetchone()
+    return row is not None
+
+
+class RowidRange(InputPartition):
+    """Rows with ``lo <= rowid <= hi``."""
+
+    def __init__(self, lo: int, hi: int):
+        self.lo = lo
+        self.hi = hi
+
+
+class SqliteTableReader(DataSourceReader):
+    def __init__(self, schema: StructType, options: dict):
+        self.schema = schema
+        self.path = options["path"]
+        self.table = options["table"]
+        self.parts = int(options.get("numPartitions", 8))
+
+    def partitions(self):
+        conn = _connect(self.path)
+        try:
+            if not _table_exists(conn, self.table):
+                raise ValueError(f"table {self.table!r} not found in {self.path}")
+            lo, hi = conn.execute(
+                f"SELECT min(rowid), max(rowid) FROM {quote_identifier(self.table)}").fetchone()
+        finally:
+            conn.close()
+        if lo is None:
+            return [RowidRange(0, -1)]
+        span = hi - lo + 1
+        step = max(1, -(-span // self.parts))
+        return [RowidRange(start, min(start + step - 1, hi)) for start in range(lo, hi + 1, step)]
+
+    def read(self, partition: RowidRange):
+        import pyarrow as pa
+
+        arrow_types = {LongType: pa.int64(), IntegerType: pa.int32(), ShortType: pa.int16(),
+                       DoubleType: pa.float64(), FloatType: pa.float32(),
+                       StringType: pa.string(), BooleanType: pa.bool_()}
+        casts = {LongType: int, IntegerType: int, ShortType: int, DoubleType: float,
+                 FloatType: float, StringType: str, BooleanType: bool}
+        fields = self.schema.fields
+        types = [arrow_types[type(f.dataType)] for f in fields]
+        convert = [casts[type(f.dataType)] for f in fields]
+        names = [f.name for f in fields]
+        cols = ", ".join(quote_identifier(n) for n in names)
+        sql = (f"SELECT {cols} FROM {quote_identifier(self.table)} "
+               f"WHERE rowid BETWEEN ? AND ?")
+        conn = _connect(self.path)
+        try:
+            cursor = conn.execute(sql, (partition.lo, partition.hi))
+            while True:
+                rows = cursor.fetchmany(BATCH_ROWS)
+                if not rows:
+                    break
+                arrays = []
+                for i, (typ, conv) in enumerate(zip(types, convert)):
+                    values = [None if r[i] is None else conv(r[i]) for r in rows]
+                    arrays.append(pa.array(values, type=typ))
+                yield pa.RecordBatch.from_arrays(arrays, names=names)
+        finally:
+            conn.close()
+
+
+class SqliteTableSource(DataSource):
+    """``spark.read.format("sqlite_table")``: options ``path``, ``table``,
+    ``numPartitions``; the schema must be declared with ``.schema(...)``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return FORMAT
+
+    def schema(self):
+        raise ValueError("declare the table's schema with .schema(...) when reading sqlite_table")
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return SqliteTableReader(schema, self.options)
+
+
+def register(spark: SparkSession) -> None:
+    spark.dataSource.register(SqliteTableSource)
+
+
+def read_sqlite_table(spark: SparkSession, path: str, table: str, schema: StructType | str,
+                      partitions: int = 8) -> DataFrame:
+    """Scan a whole SQLite table in ``partitions`` parallel rowid ranges."""
+    register(spark)
+    return (spark.read.format(FORMAT).schema(schema).option("path", path)
+            .option("table", table).option("numPartitions", partitions).load())
