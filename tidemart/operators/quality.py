@@ -27,7 +27,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
@@ -289,19 +289,20 @@ EVENTS_SCHEMA = (
 )
 
 OUTCOME_SCHEMA = (
-    "table_name string, col string, step int, rule_name string, status string, "
-    "events bigint, table_rows bigint"
+    "table_name string, col string, step int, rule_name string, status string, events bigint"
 )
 
 
 def outcome_counts(df: DataFrame, rules: TableRules, strict_audit: bool = False) -> DataFrame:
-    """Event counts per (column, step, status), equal to grouping the audit
-    events but without building them.
+    """Event counts per combination of step statuses, equal in total to
+    grouping the audit events but without building them.
 
     Each row is reduced to the tuple of its step statuses and the table is
     grouped by that tuple.  Only a handful of distinct tuples exist, so the
-    partial aggregation leaves a few rows per task and the shuffle is tiny;
-    the tuples are then unfolded into per-step counts.
+    partial aggregation leaves a few rows per task and the shuffle is tiny.
+    The tuples are unfolded into one row per (column, step): summing
+    ``events`` over any grouping of these rows gives the event counts, and
+    the events of one step add up to the table's rows.
     """
     chains = compile_chains(df, rules, strict_audit)
     steps = [(chain.col, step) for chain in chains for step in chain.steps]
@@ -310,19 +311,11 @@ def outcome_counts(df: DataFrame, rules: TableRules, strict_audit: bool = False)
         return spark.createDataFrame([], OUTCOME_SCHEMA)
     codes = df.select(*[step.status.alias(f"_s{i}") for i, (_, step) in enumerate(steps)])
     combos = codes.groupBy(*codes.columns).agg(F.count(F.lit(1)).alias("_n"))
-    unfolded = combos.select(F.inline(F.array(*[
-        F.struct(F.lit(col).alias("col"), F.lit(step.step).alias("step"),
-                 F.lit(step.rule.name).alias("rule_name"), F.col(f"_s{i}").alias("status"),
-                 F.col("_n").alias("events"))
+    return combos.select(F.inline(F.array(*[
+        F.struct(F.lit(rules.table_name).alias("table_name"), F.lit(col).alias("col"),
+                 F.lit(step.step).alias("step"), F.lit(step.rule.name).alias("rule_name"),
+                 F.col(f"_s{i}").alias("status"), F.col("_n").alias("events"))
         for i, (col, step) in enumerate(steps)])))
-    counted = (unfolded.groupBy("col", "step", "rule_name", "status")
-               .agg(F.sum("events").cast("long").alias("events")))
-    # Every row has exactly one status per step, so a step's counts add up to
-    # the table's rows.
-    per_step = Window.partitionBy("col", "step")
-    return counted.select(F.lit(rules.table_name).alias("table_name"), "col", "step",
-                          "rule_name", "status", "events",
-                          F.sum("events").over(per_step).cast("long").alias("table_rows"))
 
 
 def cleaning_counts(df: DataFrame, rules: TableRules) -> DataFrame:

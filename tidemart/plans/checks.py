@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tidemart.functions.dates import parse_date, year_of_text
 from tidemart.functions.keys import date_key, hash_key, prefixed_key
-from tidemart.functions.text import join_names, split_first_space
+from tidemart.functions.text import SPACE_CLASS, join_names, split_first_space
 from tidemart.operators.quality import apply_rules
 from tidemart.plans.rulesets import RULES
-from tidemart.plans.star import CALENDAR_END, CALENDAR_START
+from tidemart.plans.star import CALENDAR_END, CALENDAR_START, FACT_ORDERS_SQL
 from tidemart.sources.catalog import MEDIA, TRADE
 
 
@@ -159,3 +159,87 @@ def repeated_ids(df: DataFrame, table_name: str) -> DataFrame:
             .filter(F.col("copies") >= 2)
             .select(F.lit(table_name).alias("table_name"),
                     F.col("id").cast("long").alias("id"), "copies", "distinct_rows"))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------
+
+ORDER_YEARS_SQL = """
+SELECT 'Chinook' AS source_system, CAST(year(InvoiceDate) AS INTEGER) AS order_year,
+       COUNT(*) AS order_count
+FROM (SELECT DISTINCT InvoiceId, InvoiceDate FROM media_invoice) GROUP BY 1, 2
+UNION ALL
+SELECT 'Northwind', TRY_CAST(substr(OrderDate, 1, 4) AS INTEGER), COUNT(*)
+FROM (SELECT DISTINCT OrderID, OrderDate FROM trade_orders) GROUP BY 1, 2
+"""
+
+SPLIT_CONTACT_NAME_SQL = f"""
+SELECT CustomerID,
+       CASE WHEN strpos(cn, ' ') > 0 THEN substr(cn, 1, strpos(cn, ' ') - 1) ELSE cn END AS first_name,
+       CASE WHEN strpos(cn, ' ') > 0 THEN substr(cn, strpos(cn, ' ') + 1) ELSE 'UNKNOWN' END AS last_name
+FROM (SELECT CustomerID,
+             CASE WHEN ContactName IS NULL OR regexp_full_match(ContactName, '{SPACE_CLASS}*')
+                  THEN 'UNKNOWN' ELSE ContactName END AS cn
+      FROM trade_customers)
+"""
+
+JOIN_CONTACT_NAME_SQL = """
+SELECT CustomerId, trim(concat_ws(' ', FirstName, LastName), ' ') AS contact_name FROM media_customer
+"""
+
+ORDER_DATE_KEYS_SQL = """
+SELECT source_order_id, order_date, CAST(strftime(order_date, '%Y%m%d') AS INTEGER) AS date_key,
+       COALESCE(order_date BETWEEN DATE '2000-01-01' AND DATE '2030-12-31', false) AS in_calendar
+FROM (SELECT DISTINCT 'CH_' || CAST(InvoiceId AS VARCHAR) AS source_order_id,
+                      CAST(InvoiceDate AS DATE) AS order_date FROM media_invoice
+      UNION ALL
+      SELECT DISTINCT 'NW_' || CAST(OrderID AS VARCHAR), CAST(substr(trim(OrderDate), 1, 10) AS DATE)
+      FROM trade_orders)
+"""
+
+SALES_KEY_HASH_SQL = f"""
+WITH grains AS (SELECT DISTINCT source_system_id, source_order_id, product_id, sales_key
+                FROM ({FACT_ORDERS_SQL}))
+SELECT source_system_id, source_order_id, product_id, sales_key,
+       COUNT(*) OVER (PARTITION BY sales_key) AS grains_sharing_key
+FROM grains
+"""
+
+ORPHAN_LINES_SQL = """
+SELECT 1 AS source_system_id, InvoiceLineId AS line_id, InvoiceId AS order_id
+FROM (SELECT DISTINCT InvoiceLineId, InvoiceId FROM media_invoice_line) l
+WHERE InvoiceId IS NULL OR InvoiceId NOT IN (SELECT InvoiceId FROM media_invoice)
+UNION ALL
+SELECT 2, LineId, OrderID
+FROM (SELECT DISTINCT LineId, OrderID FROM trade_order_details) l
+WHERE OrderID IS NULL OR OrderID NOT IN (SELECT OrderID FROM trade_orders)
+"""
+
+FACT_COLLAPSE_REPORT_SQL = f"""
+SELECT source_system_id, COUNT(*) AS fact_rows,
+       COUNT(*) FILTER (WHERE source_order_id IS NULL OR product_id IS NULL) AS null_key_rows,
+       COUNT(DISTINCT (source_order_id, product_id))
+         FILTER (WHERE source_order_id IS NOT NULL AND product_id IS NOT NULL) AS distinct_keys,
+       COUNT(*) - COUNT(*) FILTER (WHERE source_order_id IS NULL OR product_id IS NULL)
+         - COUNT(DISTINCT (source_order_id, product_id))
+             FILTER (WHERE source_order_id IS NOT NULL AND product_id IS NOT NULL) AS collapsed_rows
+FROM ({FACT_ORDERS_SQL}) GROUP BY 1
+"""
+
+
+def _reference_sql(table: str, col: str, target: str, target_col: str) -> str:
+    return f"""
+SELECT '{table}.{col}' AS reference, COUNT(r.v) AS non_null_rows,
+       COUNT(r.v) FILTER (WHERE r.v NOT IN (SELECT {target_col} FROM {target}
+                                            WHERE {target_col} IS NOT NULL)) AS dangling_rows,
+       COUNT(*) FILTER (WHERE r.v IS NULL) AS null_rows
+FROM (SELECT {col} AS v FROM {table}) r"""
+
+
+DANGLING_REFERENCES_SQL = "\nUNION ALL".join(_reference_sql(*ref) for ref in REFERENCES)
+
+REPEATED_IDS_SQL = "\nUNION ALL".join(f"""
+SELECT '{table}' AS table_name, CAST({first} AS BIGINT) AS id, SUM(n) AS copies,
+       COUNT(*) AS distinct_rows
+FROM (SELECT *, COUNT(*) AS n FROM {table} GROUP BY ALL) GROUP BY {first} HAVING SUM(n) >= 2"""
+    for table, first in (("media_invoice", "InvoiceId"), ("media_invoice_line", "InvoiceLineId"),
+                         ("trade_orders", "OrderID"), ("trade_order_details", "LineId")))

@@ -84,10 +84,12 @@ def failures_by_column(outcomes: DataFrame) -> DataFrame:
     """Share of rows whose chain failed, per checked column.
 
     A chain stops at its first failure, so each row fails at most one rule
-    per column and the failed events of a column count its failed rows.
+    per column and the failed events of a column count its failed rows; the
+    events of a column's first step count the table's rows.
     """
     return (outcomes.groupBy("table_name", "col")
-            .agg(F.max("table_rows").cast("long").alias("rows_checked"),
+            .agg(F.sum(F.when(F.col("step") == 1, F.col("events"))).cast("long")
+                 .alias("rows_checked"),
                  F.coalesce(F.sum(F.when(F.col("status") == "failed", F.col("events"))),
                             F.lit(0)).cast("long").alias("failed_rows"))
             .withColumn("failed_pct",

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemart.functions.dates import month_key, parse_date
-from tidemart.functions.text import normalize_name, safe_double, strip_space
-from tidemart.plans.star import build_dim_source_system, calendar_lookup
+from tidemart.functions.text import SPACE_CLASS, normalize_name, safe_double, strip_space
+from tidemart.plans.star import (DIM_CUSTOMERS_SQL, DIM_DATE_SQL, DIM_PRODUCTS_SQL,
+                                 DIM_SOURCE_SYSTEM_SQL, FACT_ORDERS_SQL,
+                                 build_dim_source_system, calendar_lookup)
 
 DECIMAL_MONEY = "decimal(18,4)"
 
@@ -185,3 +187,106 @@ def approx_sales_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataFrame
                  F.percentile_approx("sales_amount", [0.5, 0.9], accuracy).alias("_q"))
             .select("source_system_id", "year", "line_count",
                     F.get(F.col("_q"), 0).alias("p50"), F.get(F.col("_q"), 1).alias("p90")))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------
+
+def _fact_cte(body: str) -> str:
+    return f"WITH fact AS ({FACT_ORDERS_SQL})\n{body}"
+
+
+def _nan_null(col: str) -> str:
+    return f"CASE WHEN isnan({col}) THEN NULL ELSE {col} END"
+
+
+SALES_BY_SOURCE_YEAR_SQL = _fact_cte(f"""
+SELECT s.source_system_name, d.year, COUNT(*) AS line_count,
+       CAST(SUM(CAST({_nan_null('f.sales_amount')} AS DECIMAL(18, 4))) AS DECIMAL(28, 4)) AS net_sales
+FROM fact f JOIN ({DIM_DATE_SQL}) d ON f.date_key = d.date_key
+JOIN ({DIM_SOURCE_SYSTEM_SQL}) s ON f.source_system_id = s.source_system_id
+GROUP BY 1, 2
+""")
+
+SALES_BY_COUNTRY_YEAR_SQL = _fact_cte(f"""
+SELECT upper(regexp_replace(COALESCE(c.country, 'N/A'), '^{SPACE_CLASS}+|{SPACE_CLASS}+$', '', 'g'))
+         AS country,
+       CAST(f.date_key // 10000 AS INTEGER) AS year, COUNT(*) AS line_count,
+       COALESCE(SUM({_nan_null('f.sales_amount')}), 0.0) AS net_sales
+FROM fact f LEFT JOIN ({DIM_CUSTOMERS_SQL}) c ON f.customer_id = c.customer_id
+WHERE f.date_key IS NOT NULL
+GROUP BY 1, 2
+""")
+
+TOP_PRODUCTS_BY_REVENUE_SQL = _fact_cte(f"""
+SELECT source_system_id, CAST(rank AS INTEGER) AS rank, product_id,
+       COALESCE(product_name, 'N/A') AS product_name, net_sales
+FROM (
+  SELECT p.*, row_number() OVER (PARTITION BY source_system_id
+                                 ORDER BY net_sales DESC, product_id) AS rank
+  FROM (SELECT source_system_id, product_id,
+               COALESCE(SUM({_nan_null('sales_amount')}), 0.0) AS net_sales
+        FROM fact WHERE product_id IS NOT NULL GROUP BY 1, 2) p)
+LEFT JOIN (SELECT product_id, product_name FROM ({DIM_PRODUCTS_SQL})) USING (product_id)
+WHERE rank <= 10
+""")
+
+SALES_BY_EMPLOYEE_MONTH_SQL = _fact_cte(f"""
+SELECT employee_id, CAST(date_key // 100 AS INTEGER) AS month, COUNT(*) AS line_count,
+       COUNT(DISTINCT source_order_id) AS order_count,
+       COALESCE(SUM({_nan_null('sales_amount')}), 0.0) AS net_sales
+FROM fact WHERE date_key IS NOT NULL GROUP BY 1, 2
+""")
+
+CUSTOMER_MONTHLY_REVENUE_SQL = _fact_cte(f"""
+SELECT customer_id, CAST(date_key // 100 AS INTEGER) AS month,
+       COUNT(DISTINCT source_order_id) AS order_count, COUNT(*) AS line_count,
+       COALESCE(SUM({_nan_null('sales_amount')}), 0.0) AS revenue
+FROM fact WHERE customer_id IS NOT NULL AND date_key IS NOT NULL GROUP BY 1, 2
+""")
+
+_NORMALISED = ("NULLIF(upper(regexp_replace(regexp_replace({c}, '^{s}+|{s}+$', '', 'g'), "
+               "'{s}+', ' ', 'g')), '')")
+
+CROSS_SOURCE_CUSTOMERS_SQL = f"""
+WITH names AS (
+  SELECT {_NORMALISED.format(c='Company', s=SPACE_CLASS)} AS company_key, 1 AS src FROM media_customer
+  UNION ALL
+  SELECT {_NORMALISED.format(c='CompanyName', s=SPACE_CLASS)}, 2 FROM trade_customers)
+SELECT company_key, COUNT(*) FILTER (WHERE src = 1) AS media_customers,
+       COUNT(*) FILTER (WHERE src = 2) AS trade_customers
+FROM names WHERE company_key IS NOT NULL GROUP BY 1
+HAVING COUNT(*) FILTER (WHERE src = 1) > 0 AND COUNT(*) FILTER (WHERE src = 2) > 0
+"""
+
+_LINE_VALUE = ("CASE WHEN UnitPrice IS NOT NULL AND NOT isnan(UnitPrice) AND Quantity IS NOT NULL "
+               "THEN UnitPrice * Quantity END")
+
+INVOICE_TOTAL_CHECK_SQL = f"""
+WITH lines AS (
+  SELECT InvoiceId, COALESCE(SUM({_LINE_VALUE}), 0.0) AS lines_total, COUNT(*) AS line_count
+  FROM (SELECT DISTINCT * FROM media_invoice_line) GROUP BY InvoiceId)
+SELECT h.InvoiceId, h.Total, COALESCE(l.lines_total, 0.0) AS lines_total,
+       COALESCE(l.line_count, 0) AS line_count
+FROM (SELECT DISTINCT InvoiceId, Total FROM media_invoice) h
+LEFT JOIN lines l ON h.InvoiceId = l.InvoiceId
+WHERE h.Total IS NULL OR isnan(h.Total) OR abs(h.Total - COALESCE(l.lines_total, 0.0)) > 0.005
+"""
+
+GROSS_REVENUE_SQL = f"""
+SELECT 'Chinook' AS source_system, COUNT(*) AS line_count,
+       COALESCE(SUM({_LINE_VALUE}), 0.0) AS gross_revenue
+FROM (SELECT DISTINCT * FROM media_invoice_line)
+UNION ALL
+SELECT 'Northwind', COUNT(*), COALESCE(SUM({_LINE_VALUE}), 0.0)
+FROM (SELECT DISTINCT * FROM trade_order_details)
+"""
+
+APPROX_DISTINCT_CUSTOMERS_EXACT_SQL = """
+SELECT 'Chinook' AS source_system, CAST(year(InvoiceDate) * 100 + month(InvoiceDate) AS INTEGER) AS month,
+       COUNT(*) AS order_rows, COUNT(DISTINCT CustomerId) AS exact_customers
+FROM media_invoice WHERE CustomerId IS NOT NULL AND InvoiceDate IS NOT NULL GROUP BY 1, 2
+UNION ALL
+SELECT 'Northwind', CAST(substr(OrderDate, 1, 4) AS INTEGER) * 100 + CAST(substr(OrderDate, 6, 2) AS INTEGER),
+       COUNT(*), COUNT(DISTINCT CustomerID)
+FROM trade_orders WHERE CustomerID IS NOT NULL AND OrderDate IS NOT NULL GROUP BY 1, 2
+"""

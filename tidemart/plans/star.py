@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType, StringType
 
 from tidemart.functions.dates import month_name, parse_date, weekday_name
 from tidemart.functions.keys import date_key, hash_key, prefixed_key
-from tidemart.functions.text import split_first_space
+from tidemart.functions.text import SPACE_CLASS, split_first_space
 from tidemart.operators.quality import apply_rules
 from tidemart.plans.rulesets import RULES
 from tidemart.sources.catalog import MEDIA, SOURCES, TRADE
@@ -349,3 +349,117 @@ def fact_from_tables(tables, with_line_id: bool = False) -> DataFrame:
     return build_fact_orders(tables["media_invoice"], tables["media_invoice_line"],
                              tables["media_customer"], tables["trade_orders"],
                              tables["trade_order_details"], with_line_id)
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------
+# Independent statements of the builders above over the raw tables, used to
+# test them.  Blank text is matched with the same white-space class as the
+# Spark rules use.
+
+def _blank(col: str) -> str:
+    return f"({col} IS NULL OR regexp_full_match({col}, '{SPACE_CLASS}*'))"
+
+
+DIM_SOURCE_SYSTEM_SQL = """
+SELECT * FROM (VALUES (1, 'Chinook', 'Digital Media Store'), (2, 'Northwind', 'Food and Beverage'))
+  AS t(source_system_id, source_system_name, description)
+"""
+
+DIM_DATE_SQL = """
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS full_date,
+       CAST(day(d) AS INTEGER) AS day_of_month, strftime(d, '%A') AS day_of_week,
+       CAST(month(d) AS INTEGER) AS month, strftime(d, '%B') AS month_name,
+       CAST(quarter(d) AS INTEGER) AS quarter, CAST(year(d) AS INTEGER) AS year
+FROM (SELECT CAST(ts AS DATE) AS d
+      FROM range(TIMESTAMP '2000-01-01', TIMESTAMP '2031-01-01', INTERVAL 1 DAY) AS r(ts))
+"""
+
+DIM_CUSTOMERS_SQL = f"""
+SELECT 'CH_' || CAST(CustomerId AS VARCHAR) AS customer_id,
+       CASE WHEN {_blank('Company')} THEN 'UNKNOWN' ELSE Company END AS company_name,
+       COALESCE(FirstName, 'N/A') AS contact_first_name, COALESCE(LastName, 'N/A') AS contact_last_name,
+       'N/A' AS contact_title, COALESCE(Address, 'N/A') AS address, COALESCE(City, 'N/A') AS city,
+       COALESCE(State, 'N/A') AS state_region, COALESCE(PostalCode, 'N/A') AS postal_code,
+       COALESCE(Country, 'N/A') AS country, COALESCE(Phone, 'N/A') AS phone,
+       COALESCE(Email, 'N/A') AS email,
+       COALESCE('CH_' || CAST(SupportRepId AS VARCHAR), 'N/A') AS support_rep_id,
+       'Chinook' AS source_system
+FROM media_customer
+UNION ALL
+SELECT COALESCE('NW_' || CustomerID, 'N/A'), COALESCE(CompanyName, 'N/A'),
+       CASE WHEN strpos(cn, ' ') > 0 THEN substr(cn, 1, strpos(cn, ' ') - 1) ELSE cn END,
+       CASE WHEN strpos(cn, ' ') > 0 THEN substr(cn, strpos(cn, ' ') + 1) ELSE 'UNKNOWN' END,
+       COALESCE(ContactTitle, 'N/A'), COALESCE(Address, 'N/A'), COALESCE(City, 'N/A'),
+       COALESCE(Region, 'N/A'), COALESCE(PostalCode, 'N/A'), COALESCE(Country, 'N/A'),
+       COALESCE(Phone, 'N/A'), 'N/A', 'N/A', 'Northwind'
+FROM (SELECT *, CASE WHEN {_blank('ContactName')} THEN 'UNKNOWN' ELSE ContactName END AS cn
+      FROM trade_customers)
+"""
+
+DIM_EMPLOYEES_SQL = f"""
+SELECT 'CH_' || CAST(EmployeeId AS VARCHAR) AS employee_id, COALESCE(FirstName, 'N/A') AS first_name,
+       COALESCE(LastName, 'N/A') AS last_name,
+       CASE WHEN {_blank('Title')} THEN 'UNKNOWN' ELSE Title END AS title,
+       'N/A' AS title_of_courtesy,
+       CAST(substr(trim(BirthDate), 1, 10) AS DATE) AS birth_date,
+       CAST(substr(trim(HireDate), 1, 10) AS DATE) AS hire_date,
+       COALESCE(Address, 'N/A') AS address, COALESCE(City, 'N/A') AS city,
+       COALESCE(State, 'N/A') AS state_region, COALESCE(PostalCode, 'N/A') AS postal_code,
+       COALESCE(Country, 'N/A') AS country, COALESCE(Phone, 'N/A') AS phone, 'N/A' AS extension,
+       COALESCE(Email, 'N/A') AS email,
+       COALESCE('CH_' || CAST(ReportsTo AS VARCHAR), 'N/A') AS reports_to, 'Chinook' AS source_system
+FROM media_employee
+UNION ALL
+SELECT 'NW_' || CAST(EmployeeID AS VARCHAR), COALESCE(FirstName, 'N/A'), COALESCE(LastName, 'N/A'),
+       COALESCE(Title, 'N/A'), COALESCE(TitleOfCourtesy, 'N/A'),
+       CAST(substr(trim(BirthDate), 1, 10) AS DATE), CAST(substr(trim(HireDate), 1, 10) AS DATE),
+       COALESCE(Address, 'N/A'), COALESCE(City, 'N/A'), COALESCE(Region, 'N/A'),
+       COALESCE(PostalCode, 'N/A'), COALESCE(Country, 'N/A'), COALESCE(HomePhone, 'N/A'),
+       COALESCE(Extension, 'N/A'), 'N/A', COALESCE('NW_' || CAST(ReportsTo AS VARCHAR), 'N/A'),
+       'Northwind'
+FROM trade_employees
+"""
+
+DIM_PRODUCTS_SQL = """
+SELECT 'CH_' || CAST(t.TrackId AS VARCHAR) AS product_id, COALESCE(t.Name, 'N/A') AS product_name,
+       'Digital Music Track' AS product_type, 'Music' AS category_name,
+       COALESCE(g.Name, 'N/A') AS genre_name, COALESCE(t.Composer, 'N/A') AS composer_supplier,
+       t.UnitPrice AS unit_price
+FROM media_track t LEFT JOIN media_genre g ON t.GenreId = g.GenreId
+UNION ALL
+SELECT 'NW_' || CAST(p.ProductID AS VARCHAR), COALESCE(p.ProductName, 'N/A'), 'Food & Beverage Item',
+       'N/A', 'N/A', COALESCE(s.CompanyName, 'N/A'), p.UnitPrice
+FROM trade_products p LEFT JOIN trade_suppliers s ON p.SupplierID = s.SupplierID
+"""
+
+# The fact with each row's source line id (``line_id``) as a last column.
+FACT_LINES_SQL = """
+SELECT CAST('0x' || substr(md5('1|' || COALESCE('CH_' || CAST(l.InvoiceId AS VARCHAR), '') || '|'
+                              || COALESCE('CH_' || CAST(l.TrackId AS VARCHAR), '')), 1, 15) AS BIGINT)
+         AS sales_key,
+       CAST(strftime(CAST(i.InvoiceDate AS DATE), '%Y%m%d') AS INTEGER) AS date_key,
+       'CH_' || CAST(i.CustomerId AS VARCHAR) AS customer_id,
+       COALESCE('CH_' || CAST(c.SupportRepId AS VARCHAR), 'UNKNOWN') AS employee_id,
+       'CH_' || CAST(l.TrackId AS VARCHAR) AS product_id, 1 AS source_system_id,
+       'CH_' || CAST(l.InvoiceId AS VARCHAR) AS source_order_id,
+       l.UnitPrice AS unit_price, l.Quantity AS quantity, 0.0::DOUBLE AS discount,
+       l.UnitPrice * l.Quantity AS sales_amount, l.InvoiceLineId AS line_id
+FROM (SELECT DISTINCT * FROM media_invoice_line) l
+JOIN (SELECT DISTINCT * FROM media_invoice) i ON l.InvoiceId = i.InvoiceId
+LEFT JOIN media_customer c ON i.CustomerId = c.CustomerId
+UNION ALL
+SELECT CAST('0x' || substr(md5('2|' || COALESCE('NW_' || CAST(l.OrderID AS VARCHAR), '') || '|'
+                              || COALESCE('NW_' || CAST(l.ProductID AS VARCHAR), '')), 1, 15) AS BIGINT),
+       CAST(strftime(CAST(substr(trim(o.OrderDate), 1, 10) AS DATE), '%Y%m%d') AS INTEGER),
+       'NW_' || o.CustomerID, COALESCE('NW_' || CAST(o.EmployeeID AS VARCHAR), 'UNKNOWN'),
+       'NW_' || CAST(l.ProductID AS VARCHAR), 2, 'NW_' || CAST(l.OrderID AS VARCHAR),
+       l.UnitPrice, l.Quantity, l.Discount, l.UnitPrice * l.Quantity * (1 - l.Discount), l.LineId
+FROM (SELECT DISTINCT * FROM trade_order_details) l
+JOIN (SELECT DISTINCT * FROM trade_orders) o ON l.OrderID = o.OrderID
+"""
+
+FACT_ORDERS_SQL = f"""
+SELECT sales_key, date_key, customer_id, employee_id, product_id, source_system_id,
+       source_order_id, unit_price, quantity, discount, sales_amount
+FROM ({FACT_LINES_SQL})
+"""
