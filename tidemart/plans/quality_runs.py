@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemart.operators.quality import (TableRules, apply_rules, audit_events, cell_statuses,
                                         cleaning_counts, outcome_counts, split_rejected)
+from tidemart.functions.text import SPACE_CLASS
 from tidemart.plans.rulesets import DISCOUNT_FILL, EMAIL_RULES, PRICE_FALLBACK, RULES
 
 
@@ -147,3 +148,279 @@ def table_cleaning_counts(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, failed cells and filled cells of one table."""
     return cleaning_counts(df, RULES[table_name])
 
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------
+# Each configured rule written out by hand: the status it logs per row.
+
+def _blank(c: str) -> str:
+    return f"({c} IS NULL OR regexp_full_match({c}, '{SPACE_CLASS}*'))"
+
+
+def _nan(c: str) -> str:
+    return f"({c} IS NULL OR isnan({c}))"
+
+
+def _check(missing: str) -> str:
+    return f"CASE WHEN {missing} THEN 'failed' ELSE 'passed' END"
+
+
+def _then_non_negative(missing: str, c: str) -> str:
+    return f"CASE WHEN {missing} THEN 'skipped' WHEN {c} < 0 THEN 'failed' ELSE 'passed' END"
+
+
+def _fill(missing: str) -> str:
+    return f"CASE WHEN {missing} THEN 'success' ELSE 'passed' END"
+
+
+_NON_NEG = "CASE WHEN {c} < 0 THEN 'failed' ELSE 'passed' END"
+
+# (table, column, step, rule, status expression)
+_BINDINGS = (
+    ("media_customer", "CustomerId", 1, "not_null", _check("CustomerId IS NULL")),
+    ("media_customer", "FirstName", 1, "not_null", _check(_blank("FirstName"))),
+    ("media_customer", "LastName", 1, "not_null", _check(_blank("LastName"))),
+    ("media_customer", "Company", 1, "fill_unknown", _fill(_blank("Company"))),
+    ("media_employee", "EmployeeId", 1, "not_null", _check("EmployeeId IS NULL")),
+    ("media_employee", "FirstName", 1, "not_null", _check(_blank("FirstName"))),
+    ("media_employee", "LastName", 1, "not_null", _check(_blank("LastName"))),
+    ("media_employee", "Title", 1, "fill_unknown", _fill(_blank("Title"))),
+    ("media_genre", "GenreId", 1, "not_null", _check("GenreId IS NULL")),
+    ("media_genre", "Name", 1, "not_null", _check(_blank("Name"))),
+    ("media_track", "TrackId", 1, "not_null", _check("TrackId IS NULL")),
+    ("media_track", "Name", 1, "not_null", _check(_blank("Name"))),
+    ("media_track", "Milliseconds", 1, "non_negative", _NON_NEG.format(c="Milliseconds")),
+    ("media_invoice", "InvoiceId", 1, "not_null", _check("InvoiceId IS NULL")),
+    ("media_invoice", "CustomerId", 1, "not_null", _check("CustomerId IS NULL")),
+    ("media_invoice", "Total", 1, "not_null", _check(_nan("Total"))),
+    ("media_invoice", "Total", 2, "non_negative", _then_non_negative(_nan("Total"), "Total")),
+    ("media_invoice_line", "InvoiceLineId", 1, "not_null", _check("InvoiceLineId IS NULL")),
+    ("media_invoice_line", "InvoiceId", 1, "not_null", _check("InvoiceId IS NULL")),
+    ("media_invoice_line", "TrackId", 1, "not_null", _check("TrackId IS NULL")),
+    ("media_invoice_line", "UnitPrice", 1, "not_null", _check(_nan("UnitPrice"))),
+    ("media_invoice_line", "UnitPrice", 2, "non_negative",
+     _then_non_negative(_nan("UnitPrice"), "UnitPrice")),
+    ("trade_customers", "CustomerID", 1, "not_null", _check(_blank("CustomerID"))),
+    ("trade_customers", "CompanyName", 1, "not_null", _check(_blank("CompanyName"))),
+    ("trade_customers", "ContactName", 1, "fill_unknown", _fill(_blank("ContactName"))),
+    ("trade_employees", "EmployeeID", 1, "not_null", _check("EmployeeID IS NULL")),
+    ("trade_employees", "LastName", 1, "not_null", _check(_blank("LastName"))),
+    ("trade_employees", "FirstName", 1, "not_null", _check(_blank("FirstName"))),
+    ("trade_orders", "OrderID", 1, "not_null", _check("OrderID IS NULL")),
+    ("trade_orders", "CustomerID", 1, "not_null", _check(_blank("CustomerID"))),
+    ("trade_orders", "EmployeeID", 1, "not_null", _check("EmployeeID IS NULL")),
+    ("trade_order_details", "OrderID", 1, "not_null", _check("OrderID IS NULL")),
+    ("trade_order_details", "ProductID", 1, "not_null", _check("ProductID IS NULL")),
+    ("trade_order_details", "UnitPrice", 1, "not_null", _check(_nan("UnitPrice"))),
+    ("trade_order_details", "UnitPrice", 2, "non_negative",
+     _then_non_negative(_nan("UnitPrice"), "UnitPrice")),
+    ("trade_order_details", "Quantity", 1, "not_null", _check("Quantity IS NULL")),
+    ("trade_order_details", "Quantity", 2, "non_negative",
+     _then_non_negative("Quantity IS NULL", "Quantity")),
+    ("trade_products", "ProductID", 1, "not_null", _check("ProductID IS NULL")),
+    ("trade_products", "ProductName", 1, "not_null", _check(_blank("ProductName"))),
+    ("trade_products", "UnitPrice", 1, "non_negative", _NON_NEG.format(c="UnitPrice")),
+    ("trade_suppliers", "SupplierID", 1, "not_null", _check("SupplierID IS NULL")),
+    ("trade_suppliers", "CompanyName", 1, "not_null", _check(_blank("CompanyName"))),
+)
+
+RULE_OUTCOMES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS col, {step} AS step, '{r}' AS rule_name, "
+    f"{status} AS status FROM {t}"
+    for t, c, step, r, status in _BINDINGS)
+
+
+def _over_outcomes(body: str) -> str:
+    return f"WITH outcomes AS ({RULE_OUTCOMES_SQL})\n{body}"
+
+
+def _counts() -> str:
+    return ", ".join(f"COUNT(*) FILTER (WHERE status = '{s}') AS {s}"
+                     for s in ("passed", "failed", "skipped", "success"))
+
+
+CHECK_TOTALS_SQL = _over_outcomes(f"SELECT COUNT(*) AS total, {_counts()} FROM outcomes")
+
+QUALITY_REPORT_RUN_SQL = _over_outcomes(
+    f"SELECT table_name, COUNT(*) AS total, {_counts()} FROM outcomes GROUP BY table_name")
+
+STATUS_COUNTS_SQL = _over_outcomes(
+    "SELECT status, COUNT(*) AS event_count FROM outcomes GROUP BY status")
+
+FAILURE_MATRIX_SQL = _over_outcomes(
+    "SELECT table_name, rule_name, COUNT(*) AS failures FROM outcomes "
+    "WHERE status = 'failed' GROUP BY 1, 2")
+
+FAILURES_BY_COLUMN_SQL = _over_outcomes("""
+SELECT table_name, col, COUNT(*) FILTER (WHERE step = 1) AS rows_checked,
+       COUNT(*) FILTER (WHERE status = 'failed') AS failed_rows,
+       100.0 * COUNT(*) FILTER (WHERE status = 'failed') / COUNT(*) FILTER (WHERE step = 1)
+         AS failed_pct
+FROM outcomes GROUP BY 1, 2""")
+
+CLEAN_ALL_SOURCES_SQL = _over_outcomes("""
+SELECT table_name, COUNT(*) FILTER (WHERE step = 1) / COUNT(DISTINCT col) AS rows_written,
+       COUNT(*) FILTER (WHERE status = 'failed') AS failed_cells,
+       COUNT(*) FILTER (WHERE status = 'success') AS filled_cells
+FROM outcomes GROUP BY 1""")
+
+STREAM_QUALITY_MONITOR_SQL = _over_outcomes("""
+SELECT table_name, col, rule_name, COUNT(*) AS failures FROM outcomes
+WHERE status = 'failed' AND table_name IN ('media_invoice_line', 'trade_order_details')
+GROUP BY 1, 2, 3""")
+
+
+def _failed(check: str, label: str) -> str:
+    return f"CASE WHEN {check} THEN '{label}' END"
+
+
+def _checks_list(*items: str) -> str:
+    return f"list_filter([{', '.join(items)}]::VARCHAR[], lambda x: x IS NOT NULL)"
+
+
+_NN_P = "CASE WHEN {m} THEN '{c}:not_null' WHEN {c} < 0 THEN '{c}:non_negative' END"
+
+CLEAN_MEDIA_CUSTOMER_SQL = f"""
+SELECT CustomerId, FirstName, LastName,
+       CASE WHEN {_blank('Company')} THEN 'UNKNOWN' ELSE Company END AS Company,
+       Address, City, State, Country, PostalCode, Phone, Fax, Email, SupportRepId,
+       {_checks_list(_failed('CustomerId IS NULL', 'CustomerId:not_null'),
+                     _failed(_blank('FirstName'), 'FirstName:not_null'),
+                     _failed(_blank('LastName'), 'LastName:not_null'))} AS failed_checks
+FROM media_customer
+"""
+
+CLEAN_MEDIA_EMPLOYEE_SQL = f"""
+SELECT EmployeeId, LastName, FirstName,
+       CASE WHEN {_blank('Title')} THEN 'UNKNOWN' ELSE Title END AS Title,
+       ReportsTo, BirthDate, HireDate, Address, City, State, Country, PostalCode, Phone, Fax, Email,
+       {_checks_list(_failed('EmployeeId IS NULL', 'EmployeeId:not_null'),
+                     _failed(_blank('LastName'), 'LastName:not_null'),
+                     _failed(_blank('FirstName'), 'FirstName:not_null'))} AS failed_checks
+FROM media_employee
+"""
+
+CLEAN_TRADE_CUSTOMERS_SQL = f"""
+SELECT CustomerID, CompanyName,
+       CASE WHEN {_blank('ContactName')} THEN 'UNKNOWN' ELSE ContactName END AS ContactName,
+       ContactTitle, Address, City, Region, PostalCode, Country, Phone, Fax,
+       {_checks_list(_failed(_blank('CustomerID'), 'CustomerID:not_null'),
+                     _failed(_blank('CompanyName'), 'CompanyName:not_null'))} AS failed_checks
+FROM trade_customers
+"""
+
+CLEAN_MEDIA_INVOICE_SQL = f"""
+SELECT *, {_checks_list(_failed('InvoiceId IS NULL', 'InvoiceId:not_null'),
+                        _failed('CustomerId IS NULL', 'CustomerId:not_null'),
+                        _NN_P.format(m=_nan('Total'), c='Total'))} AS failed_checks
+FROM media_invoice
+"""
+
+CLEAN_MEDIA_INVOICE_LINE_SQL = f"""
+SELECT *, {_checks_list(_failed('InvoiceLineId IS NULL', 'InvoiceLineId:not_null'),
+                        _failed('InvoiceId IS NULL', 'InvoiceId:not_null'),
+                        _failed('TrackId IS NULL', 'TrackId:not_null'),
+                        _NN_P.format(m=_nan('UnitPrice'), c='UnitPrice'))} AS failed_checks
+FROM media_invoice_line
+"""
+
+CLEAN_TRADE_ORDER_DETAILS_SQL = f"""
+SELECT *, {_checks_list(_failed('OrderID IS NULL', 'OrderID:not_null'),
+                        _failed('ProductID IS NULL', 'ProductID:not_null'),
+                        _NN_P.format(m=_nan('UnitPrice'), c='UnitPrice'),
+                        _NN_P.format(m='Quantity IS NULL', c='Quantity'))} AS failed_checks
+FROM trade_order_details
+"""
+
+REJECTED_ROWS_SQL = f"SELECT * FROM ({CLEAN_TRADE_ORDER_DETAILS_SQL}) WHERE len(failed_checks) > 0"
+
+CLEAN_CATALOGS_SQL = f"""
+SELECT 'media_track' AS table_name, CAST(TrackId AS BIGINT) AS row_id,
+       {_checks_list(_failed('TrackId IS NULL', 'TrackId:not_null'),
+                     _failed(_blank('Name'), 'Name:not_null'),
+                     _failed('Milliseconds < 0', 'Milliseconds:non_negative'))} AS failed_checks
+FROM media_track
+UNION ALL
+SELECT 'trade_products', CAST(ProductID AS BIGINT),
+       {_checks_list(_failed('ProductID IS NULL', 'ProductID:not_null'),
+                     _failed(_blank('ProductName'), 'ProductName:not_null'),
+                     _failed('UnitPrice < 0', 'UnitPrice:non_negative'))}
+FROM trade_products
+UNION ALL
+SELECT 'trade_suppliers', CAST(SupplierID AS BIGINT),
+       {_checks_list(_failed('SupplierID IS NULL', 'SupplierID:not_null'),
+                     _failed(_blank('CompanyName'), 'CompanyName:not_null'))}
+FROM trade_suppliers
+UNION ALL
+SELECT 'media_genre', CAST(GenreId AS BIGINT),
+       {_checks_list(_failed('GenreId IS NULL', 'GenreId:not_null'),
+                     _failed(_blank('Name'), 'Name:not_null'))}
+FROM media_genre
+"""
+
+FILL_ZERO_DISCOUNT_SQL = f"""
+SELECT LineId, OrderID, ProductID, UnitPrice, Quantity,
+       CASE WHEN {_nan('Discount')} THEN 0.0 ELSE Discount END AS Discount
+FROM trade_order_details
+"""
+
+RULE_FALLBACK_PRICE_SQL = f"""
+SELECT LineId,
+       CASE WHEN {_nan('UnitPrice')} OR UnitPrice < 0 THEN 0.0 ELSE UnitPrice END AS UnitPrice,
+       CASE WHEN {_nan('UnitPrice')} OR UnitPrice < 0 THEN 'recovered' ELSE 'valid' END
+         AS price_status
+FROM trade_order_details
+"""
+
+_TRIMMED = f"regexp_replace(Email, '^{SPACE_CLASS}+|{SPACE_CLASS}+$', '', 'g')"
+_SHAPED = f"regexp_full_match({_TRIMMED}, '[^@]+@[^@]*[.][^@]*')"
+
+CUSTOM_RULE_EMAIL_SQL = f"""
+SELECT CustomerId,
+       CASE WHEN NOT {_blank('Email')} AND {_SHAPED} THEN lower({_TRIMMED}) ELSE Email END AS Email,
+       CASE WHEN NOT {_blank('Email')} AND {_SHAPED} THEN 'valid' ELSE 'dirty' END AS email_status
+FROM media_customer
+"""
+
+
+def _as_text(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN 'NaN' ELSE CAST({c} AS VARCHAR) END"
+
+
+FAILURE_LOG_SQL = f"""
+SELECT 'media_invoice_line' AS table_name, InvoiceLineId AS row_key, e.c AS col,
+       e.r AS rule_name, e.v AS value
+FROM (SELECT InvoiceLineId,
+             unnest([{{'c': 'InvoiceLineId', 'r': 'not_null', 'f': InvoiceLineId IS NULL,
+                       'v': CAST(InvoiceLineId AS VARCHAR)}},
+                     {{'c': 'InvoiceId', 'r': 'not_null', 'f': InvoiceId IS NULL,
+                       'v': CAST(InvoiceId AS VARCHAR)}},
+                     {{'c': 'TrackId', 'r': 'not_null', 'f': TrackId IS NULL,
+                       'v': CAST(TrackId AS VARCHAR)}},
+                     {{'c': 'UnitPrice', 'r': 'not_null', 'f': {_nan('UnitPrice')},
+                       'v': {_as_text('UnitPrice')}}},
+                     {{'c': 'UnitPrice', 'r': 'non_negative',
+                       'f': NOT {_nan('UnitPrice')} AND UnitPrice < 0,
+                       'v': {_as_text('UnitPrice')}}}]) AS e
+      FROM media_invoice_line)
+WHERE e.f
+UNION ALL
+SELECT 'trade_order_details', LineId, e.c, e.r, e.v
+FROM (SELECT LineId,
+             unnest([{{'c': 'OrderID', 'r': 'not_null', 'f': OrderID IS NULL,
+                       'v': CAST(OrderID AS VARCHAR)}},
+                     {{'c': 'ProductID', 'r': 'not_null', 'f': ProductID IS NULL,
+                       'v': CAST(ProductID AS VARCHAR)}},
+                     {{'c': 'UnitPrice', 'r': 'not_null', 'f': {_nan('UnitPrice')},
+                       'v': {_as_text('UnitPrice')}}},
+                     {{'c': 'UnitPrice', 'r': 'non_negative',
+                       'f': NOT {_nan('UnitPrice')} AND UnitPrice < 0,
+                       'v': {_as_text('UnitPrice')}}},
+                     {{'c': 'Quantity', 'r': 'not_null', 'f': Quantity IS NULL,
+                       'v': CAST(Quantity AS VARCHAR)}},
+                     {{'c': 'Quantity', 'r': 'non_negative',
+                       'f': Quantity IS NOT NULL AND Quantity < 0,
+                       'v': CAST(Quantity AS VARCHAR)}}]) AS e
+      FROM trade_order_details)
+WHERE e.f
+"""
