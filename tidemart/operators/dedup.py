@@ -37,3 +37,13 @@ def keep_last(df: DataFrame, keys: Sequence[str], order_by: str | Column,
 def distinct_by_id(df: DataFrame, id_column: str) -> DataFrame:
     """Collapse rows that repeat an id; such rows are whole-row copies."""
     return df.dropDuplicates([id_column])
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------
+
+KEEP_LAST_ORDER_LINES_SQL = """
+SELECT LineId, OrderID, ProductID, UnitPrice, Quantity, Discount
+FROM (SELECT *, row_number() OVER (PARTITION BY OrderID, ProductID ORDER BY LineId DESC) AS rn
+      FROM trade_order_details WHERE OrderID IS NOT NULL AND ProductID IS NOT NULL)
+WHERE rn = 1
+"""

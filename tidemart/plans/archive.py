@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemart.functions.keys import padded_key
 from tidemart.functions.text import join_names
 from tidemart.operators.keys import dense_keys
+from tidemart.plans.star import FACT_LINES_SQL
 from tidemart.sources.catalog import MEDIA, TRADE
 
 NUMBERED_CUSTOMER_COLUMNS = (
@@ -88,3 +89,42 @@ def dim_employees_padded(media_employee: DataFrame, trade_employees: DataFrame)
     return media.unionByName(trade).select(
         "employee_key", F.col("FirstName").alias("first_name"),
         F.col("LastName").alias("last_name"), "reports_to_key", "source_system")
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------
+
+DIM_CUSTOMERS_NUMBERED_SQL = """
+SELECT row_number() OVER (ORDER BY source_system, num, txt) AS customer_key,
+       source_system, source_customer_id, company_name, contact_name, contact_title, address,
+       city, region, postal_code, country, phone, fax, email, support_rep_id
+FROM (
+  SELECT 'Chinook' AS source_system, CAST(CustomerId AS VARCHAR) AS source_customer_id,
+         Company AS company_name, trim(concat_ws(' ', FirstName, LastName), ' ') AS contact_name,
+         NULL::VARCHAR AS contact_title, Address AS address, City AS city, State AS region,
+         PostalCode AS postal_code, Country AS country, Phone AS phone, Fax AS fax,
+         Email AS email, CAST(SupportRepId AS VARCHAR) AS support_rep_id,
+         CustomerId AS num, NULL::VARCHAR AS txt
+  FROM media_customer
+  UNION ALL
+  SELECT 'Northwind', CustomerID, CompanyName, ContactName, ContactTitle, Address, City, Region,
+         PostalCode, Country, Phone, Fax, NULL, NULL, NULL, CustomerID
+  FROM trade_customers)
+"""
+
+FACT_ORDERS_SEQUENTIAL_SQL = f"""
+SELECT 10000 + row_number() OVER (ORDER BY source_system_id, line_id) AS fact_key, line_id,
+       date_key, customer_id, employee_id, product_id, source_system_id, source_order_id,
+       unit_price, quantity, discount, sales_amount
+FROM ({FACT_LINES_SQL})
+"""
+
+DIM_EMPLOYEES_PADDED_SQL = """
+SELECT printf('C%04d', EmployeeId) AS employee_key, FirstName AS first_name,
+       LastName AS last_name, COALESCE(printf('C%04d', ReportsTo), 'N/A') AS reports_to_key,
+       'Chinook' AS source_system
+FROM media_employee
+UNION ALL
+SELECT printf('N%04d', EmployeeID), FirstName, LastName, COALESCE(printf('N%04d', ReportsTo), 'N/A'),
+       'Northwind'
+FROM trade_employees
+"""
