@@ -177,7 +177,7 @@ def approx_distinct_customers(invoice: DataFrame, orders: DataFrame,
                  F.approx_count_distinct("_customer", rsd).alias("approx_customers")))
 
 
-def approx_sales_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_sales_quantiles(fact: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate median and 90th percentile of line amounts per source and year,
     from a bounded-size quantile sketch per group."""
     amount = F.col("sales_amount")

@@ -125,7 +125,6 @@ def upsert(spark: SparkSession, mart_root: str, table: str, batch: DataFrame,
     if keep_order:
         stored_schema = StructType(list(schema.fields) + [
             StructField(order_by, batch.schema[order_by].dataType, True)])
-    create_if_absent(spark, mart_root, table, stored_schema)
     root = table_root(mart_root, table)
     stored = versioned.read_current(spark, root)
 
@@ -139,6 +138,10 @@ def upsert(spark: SparkSession, mart_root: str, table: str, batch: DataFrame,
     order = F.col(order_by) if order_by else F.struct(*[F.col(c) for c in columns])
     fresh = keep_last(batch.filter(~bad).select(*carried), keys, order)
     typed = conform(fresh, stored_schema)
+    if stored is None:
+        # A new table: its first version is the typed batch itself.
+        versioned.write_version(typed, root, sort_by=keys)
+        return rejects
     if keep_order:
         merged = keep_last(stored.unionByName(typed), keys, order_by).select(*stored.columns)
     else:
