@@ -77,6 +77,14 @@ def sales_by_employee_month(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sales_by_employee_month(_fact(spark, folder))
 
 
+def sales_by_genre_year(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.sales_by_genre_year(_fact(spark, folder), dim_products(spark, folder))
+
+
+def supplier_sales_year(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.supplier_sales_year(_fact(spark, folder), dim_products(spark, folder))
+
+
 def customer_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_monthly_revenue(_fact(spark, folder))
 
@@ -144,20 +152,39 @@ def repeated_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- quality runs --------------------------------------------------------------
 
-def _clean(name: str):
-    def run(spark: SparkSession, folder: str) -> DataFrame:
-        return quality_runs.clean_table(Tables(spark, folder)[name], name)
-    run.__name__ = f"clean_{name}"
-    run.__doc__ = f"{name} after its configured rule chains, with failed checks per row."
-    return run
+def _clean(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return quality_runs.clean_table(Tables(spark, folder)[name], name)
+
+
+def clean_media_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Media customers after their rules: ids and names present, Company filled."""
+    return _clean(spark, folder, "media_customer")
+
+
+def clean_media_employee(spark: SparkSession, folder: str) -> DataFrame:
+    """Media employees after their rules: id and names present, Title filled."""
+    return _clean(spark, folder, "media_employee")
+
+
+def clean_trade_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Trade customers after their rules: id and company present, contact filled."""
+    return _clean(spark, folder, "trade_customers")
+
+
+def clean_media_invoice(spark: SparkSession, folder: str) -> DataFrame:
+    """Media invoice headers with their failed checks; every row kept."""
+    return _clean(spark, folder, "media_invoice")
+
+
+def clean_media_invoice_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Media invoice lines with their failed checks; every row kept."""
+    return _clean(spark, folder, "media_invoice_line")
+
 
+def clean_trade_order_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Trade order lines with their failed checks; every row kept."""
+    return _clean(spark, folder, "trade_order_details")
 
-clean_media_customer = _clean("media_customer")
-clean_media_employee = _clean("media_employee")
-clean_trade_customers = _clean("trade_customers")
-clean_media_invoice = _clean("media_invoice")
-clean_media_invoice_line = _clean("media_invoice_line")
-clean_trade_order_details = _clean("trade_order_details")
 
 CATALOG_TABLES = ("media_track", "trade_products", "trade_suppliers", "media_genre")
 LINE_TABLES = ("media_invoice_line", "trade_order_details")

@@ -189,6 +189,37 @@ def approx_sales_quantiles(fact: DataFrame, accuracy: int = 1_000) -> DataFrame:
                     F.get(F.col("_q"), 0).alias("p50"), F.get(F.col("_q"), 1).alias("p90")))
 
 
+
+def sales_by_product_attribute(fact: DataFrame, dim_products: DataFrame, source_id: int,
+                               attribute: str, name: str) -> DataFrame:
+    """Net sales and lines per (product attribute, year) for one source.
+
+    The fact is first reduced to one row per (product, year) with a partial
+    aggregation, so a product holding a large share of the lines is combined
+    on each executor before the shuffle, and the join to the product
+    dimension meets one row per product and year.  Products without a
+    dimension row, or with a NULL id, fall under N/A.
+    """
+    per_product = (fact.filter((F.col("source_system_id") == source_id)
+                               & F.col("date_key").isNotNull())
+                   .groupBy("product_id", (F.col("date_key") / 10000).cast("int").alias("year"))
+                   .agg(F.count(F.lit(1)).alias("_lines"), F.sum(net_amount()).alias("_sales")))
+    names = dim_products.select("product_id", F.col(attribute).alias("_attr"))
+    return (per_product.join(names, "product_id", "left")
+            .groupBy(F.coalesce(F.col("_attr"), F.lit("N/A")).alias(name), "year")
+            .agg(F.sum("_lines").cast("long").alias("line_count"),
+                 sum_or_zero("_sales").alias("net_sales")))
+
+
+def sales_by_genre_year(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Media net sales per genre and year."""
+    return sales_by_product_attribute(fact, dim_products, 1, "genre_name", "genre_name")
+
+
+def supplier_sales_year(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Trade net sales per supplier and year."""
+    return sales_by_product_attribute(fact, dim_products, 2, "composer_supplier", "supplier_name")
+
 # --- reference SQL (DuckDB) ------------------------------------------------------
 
 def _fact_cte(body: str) -> str:
@@ -290,3 +321,17 @@ SELECT 'Northwind', CAST(substr(OrderDate, 1, 4) AS INTEGER) * 100 + CAST(substr
        COUNT(*), COUNT(DISTINCT CustomerID)
 FROM trade_orders WHERE CustomerID IS NOT NULL AND OrderDate IS NOT NULL GROUP BY 1, 2
 """
+
+
+def _attribute_sales_sql(source_id: int, attribute: str, name: str) -> str:
+    return _fact_cte(f"""
+SELECT COALESCE(p.{attribute}, 'N/A') AS {name}, CAST(f.date_key // 10000 AS INTEGER) AS year,
+       COUNT(*) AS line_count, COALESCE(SUM({_nan_null('f.sales_amount')}), 0.0) AS net_sales
+FROM fact f LEFT JOIN ({DIM_PRODUCTS_SQL}) p ON f.product_id = p.product_id
+WHERE f.source_system_id = {source_id} AND f.date_key IS NOT NULL
+GROUP BY 1, 2
+""")
+
+
+SALES_BY_GENRE_YEAR_SQL = _attribute_sales_sql(1, "genre_name", "genre_name")
+SUPPLIER_SALES_YEAR_SQL = _attribute_sales_sql(2, "composer_supplier", "supplier_name")
