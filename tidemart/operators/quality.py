@@ -27,8 +27,10 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DataType, NumericType, StringType
 
 from tidemart.functions.text import is_missing, is_null_or_nan, strip_space
@@ -105,6 +107,17 @@ def transformer(name: str, needed: Expr, result: Expr) -> Rule:
     return Rule(name, TRANSFORMER, needed, result)
 
 
+def pandas_validator(name: str, passes) -> Rule:
+    """A validator from a vectorised pandas function ``passes(series) -> bool
+    series``, for checks that column expressions cannot state.  It runs as an
+    Arrow-batched pandas UDF; a missing answer counts as a failure."""
+    @pandas_udf("boolean")
+    def check(values: pd.Series) -> pd.Series:
+        return pd.Series(passes(values), index=values.index).fillna(False).astype(bool)
+
+    return validator(name, lambda c, t: check(c))
+
+
 def email_shape() -> Rule:
     """Passes an address whose trimmed form holds exactly one ``@`` with text
     before it and a ``.`` after it; the result is the trimmed, lower-cased form."""
