@@ -49,16 +49,23 @@ def sales_by_source_year(spark: SparkSession, fact: DataFrame) -> DataFrame:
 
 def sales_by_country_year(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Net sales per customer country and year, with country spellings unified
-    (trimmed, upper case); lines of unknown customers fall under N/A."""
+    (trimmed, upper case); lines of unknown customers fall under N/A.
+
+    The fact is first reduced to one row per (customer, year) with a partial
+    aggregation, so a customer holding a large share of the lines is combined
+    before the shuffle and the customer lookup meets one row per customer and
+    year instead of every line.
+    """
+    per_customer = (fact.filter(F.col("date_key").isNotNull())
+                    .groupBy("customer_id",
+                             (F.col("date_key") / 10000).cast("int").alias("year"))
+                    .agg(F.count(F.lit(1)).alias("_lines"), F.sum(net_amount()).alias("_sales")))
     countries = dim_customers.select("customer_id", F.col("country").alias("_country"))
-    lines = fact.filter(F.col("date_key").isNotNull()).select(
-        "customer_id", "date_key", net_amount().alias("_amount"))
-    joined = lines.join(countries, "customer_id", "left")
+    joined = per_customer.join(countries, "customer_id", "left")
     country = F.upper(strip_space(F.coalesce(F.col("_country"), F.lit("N/A"))))
-    return (joined.groupBy(country.alias("country"),
-                           (F.col("date_key") / 10000).cast("int").alias("year"))
-            .agg(F.count(F.lit(1)).alias("line_count"),
-                 sum_or_zero("_amount").alias("net_sales")))
+    return (joined.groupBy(country.alias("country"), "year")
+            .agg(F.sum("_lines").cast("long").alias("line_count"),
+                 sum_or_zero("_sales").alias("net_sales")))
 
 
 def top_products_by_revenue(fact: DataFrame, dim_products: DataFrame, k: int = 10) -> DataFrame:
