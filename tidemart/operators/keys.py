@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.session import ensure_checkpoint_dir
+from tidemart.session import ensure_checkpoint_dir, range_partitions
 
 
 def dense_keys(df: DataFrame, order: Sequence[str | Column], key_name: str = "key",
@@ -25,7 +25,7 @@ def dense_keys(df: DataFrame, order: Sequence[str | Column], key_name: str = "ke
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = range_partitions(df, partitions)
     order = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = (df.repartitionByRange(parts, *order)
               .sortWithinPartitions(*order)

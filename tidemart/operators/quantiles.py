@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.session import ensure_checkpoint_dir
+from tidemart.session import ensure_checkpoint_dir, range_partitions
 
 
 def _ranks_needed(n: int, probs: Sequence[float]) -> list[int]:
@@ -52,7 +52,7 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     values = (df.select(F.inline(pairs))
               .filter(F.col("v").isNotNull() & ~F.isnan("v")))
     counts = values.groupBy("cid", "v").agg(F.count(F.lit(1)).alias("w"))
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = range_partitions(df, partitions)
     ranked = (counts.repartitionByRange(parts, "cid", "v")
               .sortWithinPartitions("cid", "v")
               .checkpoint(eager=True))

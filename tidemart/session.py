@@ -68,3 +68,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
     if not spark.sparkContext.getCheckpointDir():
         shared_dir(spark)
+
+
+def range_partitions(df, requested: int | None = None) -> int:
+    """Partitions for a range repartition of ``df``: as many as the input has
+    (which grows with the data for file scans), at most the session's shuffle
+    partitions, unless a number is requested."""
+    if requested:
+        return requested
+    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(cap, df.rdd.getNumPartitions()))
