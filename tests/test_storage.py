@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidemart.storage import mart, snapshots, versioned
@@ -54,9 +53,12 @@ def test_incomplete_version_is_invisible(spark, work_dir):
     root = f"{work_dir}/table"
     versioned.write_version(spark.createDataFrame([(1, "a")], SCHEMA), root)
     # A stopped write: a version folder without its commit marker.
-    spark.createDataFrame([(9, "z")], SCHEMA).write.parquet(f"{root}/v=7")
-    import os
-    os.remove(f"{root}/v=7/_SUCCESS".replace("file:", ""))
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        spark.createDataFrame([(9, "z")], SCHEMA).write.parquet(f"{root}/v=7")
+    finally:
+        conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     assert _rows(versioned.read_current(spark, root)) == [(1, "a")]
     versioned.write_version(spark.createDataFrame([(2, "b")], SCHEMA), root)
     assert _rows(versioned.read_current(spark, root)) == [(2, "b")]
