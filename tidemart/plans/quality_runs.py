@@ -224,6 +224,33 @@ _BINDINGS = (
     ("trade_suppliers", "CompanyName", 1, "not_null", _check(_blank("CompanyName"))),
 )
 
+# First column (the row's id) and floating columns of each source table.
+_ROW_KEYS = {
+    "media_customer": "CustomerId", "media_employee": "EmployeeId", "media_genre": "GenreId",
+    "media_track": "TrackId", "media_invoice": "InvoiceId", "media_invoice_line": "InvoiceLineId",
+    "trade_customers": "CustomerID", "trade_employees": "EmployeeID", "trade_orders": "OrderID",
+    "trade_order_details": "LineId", "trade_products": "ProductID", "trade_suppliers": "SupplierID",
+}
+_DOUBLE_COLUMNS = {("media_invoice", "Total"), ("media_invoice_line", "UnitPrice"),
+                   ("trade_order_details", "UnitPrice"), ("trade_products", "UnitPrice")}
+
+
+def _cell_text(table: str, c: str) -> str:
+    if (table, c) in _DOUBLE_COLUMNS:
+        return f"CASE WHEN isnan({c}) THEN 'NaN' ELSE CAST({c} AS VARCHAR) END"
+    return f"CAST({c} AS VARCHAR)"
+
+
+# With the configured rules no value changes before a later rule of its chain
+# runs, so every event logs the original cell.
+AUDIT_EVENTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({_ROW_KEYS[t]} AS VARCHAR) AS row_key, '{c}' AS col, {step} AS step, "
+    f"'{'transformer' if r == 'fill_unknown' else 'validator'}' AS role_type, "
+    f"'{r}' AS rule_name, {status} AS status, {_cell_text(t, c)} AS value, "
+    f"'{'chinook' if t.startswith('media_') else 'northwind'}' AS db_name, "
+    f"'{t}' AS table_name FROM {t}"
+    for t, c, step, r, status in _BINDINGS)
+
 RULE_OUTCOMES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{c}' AS col, {step} AS step, '{r}' AS rule_name, "
     f"{status} AS status FROM {t}"
