@@ -32,74 +32,90 @@ def _fact(spark: SparkSession, folder: str, with_line_id: bool = False) -> DataF
 # --- star schema ---------------------------------------------------------------
 
 def dim_source_system(spark: SparkSession, folder: str) -> DataFrame:
+    """The source-system dimension: one fixed row per source."""
     return star.build_dim_source_system(spark)
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar dimension from 2000-01-01 to 2030-12-31, one row per day."""
     return star.build_dim_date(spark)
 
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers of both sources, cleaned, with prefixed keys and N/A for missing text."""
     t = Tables(spark, folder)
     return star.build_dim_customers(t["media_customer"], t["trade_customers"])
 
 
 def dim_employees(spark: SparkSession, folder: str) -> DataFrame:
+    """Employees of both sources with parsed dates and prefixed manager keys."""
     t = Tables(spark, folder)
     return star.build_dim_employees(t["media_employee"], t["trade_employees"])
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Tracks with genre names and products with supplier names."""
     t = Tables(spark, folder)
     return star.build_dim_products(t["media_track"], t["media_genre"], t["trade_products"],
                                    t["trade_suppliers"])
 
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales fact: one row per distinct order line that has a header."""
     return _fact(spark, folder)
 
 
 # --- sales reports -------------------------------------------------------------
 
 def sales_by_source_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales and lines per source system and calendar year."""
     return reports.sales_by_source_year(spark, _fact(spark, folder))
 
 
 def sales_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales and lines per customer country and year."""
     return reports.sales_by_country_year(_fact(spark, folder), dim_customers(spark, folder))
 
 
 def top_products_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products with the greatest net sales in each source."""
     return reports.top_products_by_revenue(_fact(spark, folder), dim_products(spark, folder))
 
 
 def sales_by_employee_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly lines, orders and net sales credited to each employee."""
     return reports.sales_by_employee_month(_fact(spark, folder))
 
 
 def sales_by_genre_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Media net sales and lines per genre and year."""
     return reports.sales_by_genre_year(_fact(spark, folder), dim_products(spark, folder))
 
 
 def supplier_sales_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Trade net sales and lines per supplier and year."""
     return reports.supplier_sales_year(_fact(spark, folder), dim_products(spark, folder))
 
 
 def customer_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, lines and revenue per customer and month."""
     return reports.customer_monthly_revenue(_fact(spark, folder))
 
 
 def cross_source_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies that buy from both sources, matched by normalised name."""
     t = Tables(spark, folder)
     return reports.cross_source_customers(t["media_customer"], t["trade_customers"])
 
 
 def invoice_total_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Media invoices whose Total is missing or disagrees with their lines."""
     t = Tables(spark, folder)
     return reports.invoice_total_check(t["media_invoice"], t["media_invoice_line"])
 
 
 def gross_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Price x quantity per source over all distinct lines, before discount."""
     t = Tables(spark, folder)
     return reports.gross_revenue(t["media_invoice_line"], t["trade_order_details"])
 
@@ -107,38 +123,46 @@ def gross_revenue(spark: SparkSession, folder: str) -> DataFrame:
 # --- data checks ---------------------------------------------------------------
 
 def order_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct orders per source and order year."""
     t = Tables(spark, folder)
     return checks.order_years(t["media_invoice"], t["trade_orders"])
 
 
 def split_contact_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Trade contact names split into first and last name at the first space."""
     return checks.split_contact_name(Tables(spark, folder)["trade_customers"])
 
 
 def join_contact_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Media first and last names joined into one contact name."""
     return checks.join_contact_name(Tables(spark, folder)["media_customer"])
 
 
 def order_date_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order header's date, date key and calendar membership."""
     t = Tables(spark, folder)
     return checks.order_date_keys(t["media_invoice"], t["trade_orders"])
 
 
 def sales_key_hash(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact's hash key per grain and how many grains share it."""
     return checks.sales_key_hash(_fact(spark, folder))
 
 
 def orphan_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines whose order id matches no header."""
     t = Tables(spark, folder)
     return checks.orphan_lines(t["media_invoice"], t["media_invoice_line"], t["trade_orders"],
                                t["trade_order_details"])
 
 
 def fact_collapse_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact lines a keyed merge would collapse, per source."""
     return checks.fact_collapse_report(_fact(spark, folder))
 
 
 def dangling_references(spark: SparkSession, folder: str) -> DataFrame:
+    """References between source tables that point to no row."""
     return checks.dangling_references(Tables(spark, folder))
 
 
@@ -146,6 +170,7 @@ REPEATED_ID_TABLES = ("media_invoice", "media_invoice_line", "trade_orders", "tr
 
 
 def repeated_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids on more than one row of the raw extracts, with copy counts."""
     t = Tables(spark, folder)
     return _union(checks.repeated_ids(t[n], n) for n in REPEATED_ID_TABLES)
 
@@ -191,6 +216,7 @@ LINE_TABLES = ("media_invoice_line", "trade_order_details")
 
 
 def clean_catalogs(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed checks per row of the track, product, supplier and genre tables."""
     return quality_runs.clean_catalogs(Tables(spark, folder), CATALOG_TABLES)
 
 
@@ -200,49 +226,60 @@ def _all_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def audit_events(spark: SparkSession, folder: str) -> DataFrame:
+    """One audit event per row and bound rule of every source table."""
     return quality_runs.all_events(_all_tables(spark, folder))
 
 
 def check_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """All rule checks of a quality run by outcome."""
     return quality_runs.check_totals(quality_runs.all_outcomes(_all_tables(spark, folder)))
 
 
 def status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per outcome status over a quality run."""
     return quality_runs.status_counts(quality_runs.all_outcomes(_all_tables(spark, folder)))
 
 
 def failure_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed checks per table and rule."""
     return quality_runs.failure_matrix(quality_runs.all_outcomes(_all_tables(spark, folder)))
 
 
 def failures_by_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of rows failing each checked column."""
     return quality_runs.failures_by_column(quality_runs.all_outcomes(_all_tables(spark, folder)))
 
 
 def failure_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every failed check of the two line tables, one row per failing cell."""
     return quality_runs.failure_log(Tables(spark, folder), LINE_TABLES)
 
 
 def fill_zero_discount(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines with missing discounts replaced by zero."""
     return quality_runs.fill_zero_discount(Tables(spark, folder)["trade_order_details"])
 
 
 def rule_fallback_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Order-line prices recovered to 0.0 after a failed check."""
     return quality_runs.rule_fallback_price(Tables(spark, folder)["trade_order_details"])
 
 
 def custom_rule_email(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer e-mails through a shape validator that normalises them."""
     return quality_runs.custom_rule_email(Tables(spark, folder)["media_customer"])
 
 
 # --- profiling -----------------------------------------------------------------
 
 def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows repeating an earlier identical row, per source table."""
     t = Tables(spark, folder)
     return _union(profile.duplicate_rows(t[n], n) for n in ALL_TABLES)
 
 
 def missing_values(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL and NaN counts per column of every source table."""
     t = Tables(spark, folder)
     return _union(profile.missing_values(t[n], n) for n in ALL_TABLES)
 
@@ -252,29 +289,35 @@ COLUMN_DUPLICATE_TABLES = ("media_customer", "media_invoice", "media_invoice_lin
 
 
 def column_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct values and repeated-value share per column."""
     t = Tables(spark, folder)
     return _union(profile.column_duplicates(t[n], n) for n in COLUMN_DUPLICATE_TABLES)
 
 
 def iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact IQR fences and values outside them per numeric column."""
     t = Tables(spark, folder)
     return _union(profile.iqr_outliers(t[n], n) for n in ("trade_order_details", "media_invoice"))
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Type, missing, duplicate and outlier figures per column of the invoices."""
     return profile.column_profile(Tables(spark, folder)["media_invoice"])
 
 
 def table_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns, types, row counts and non-NULL counts of every source table."""
     t = Tables(spark, folder)
     return _union(profile.table_census(t[n], n) for n in ALL_TABLES)
 
 
 def profile_report_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The order-line profile with percentages as printable text."""
     return profile.profile_report_text(Tables(spark, folder)["trade_order_details"])
 
 
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct counts and quartiles of the order-line columns."""
     return profile.approx_column_profile(Tables(spark, folder)["trade_order_details"])
 
 
@@ -282,61 +325,73 @@ BLANK_CHECK_TABLES = ("media_customer", "trade_customers", "media_employee", "tr
 
 
 def blank_text_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Blank and padded text cells per column of the customer and staff tables."""
     t = Tables(spark, folder)
     return _union(profile.blank_text_cells(t[n], n) for n in BLANK_CHECK_TABLES)
 
 
 def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct buying customers per source and month."""
     t = Tables(spark, folder)
     return reports.approx_distinct_customers(t["media_invoice"], t["trade_orders"])
 
 
 def approx_sales_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of line amounts per source and year."""
     return reports.approx_sales_quantiles(_fact(spark, folder))
 
 
 # --- archived layouts and analyses ---------------------------------------------
 
 def dim_customers_numbered(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers from the raw tables with a dense integer key."""
     t = Tables(spark, folder)
     return archive.dim_customers_numbered(t["media_customer"], t["trade_customers"])
 
 
 def fact_orders_sequential(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact with a dense sequential key from 10001."""
     return archive.fact_orders_sequential(_fact(spark, folder, with_line_id=True))
 
 
 def dim_employees_padded(spark: SparkSession, folder: str) -> DataFrame:
+    """Employees keyed by source letter and zero-padded id."""
     t = Tables(spark, folder)
     return archive.dim_employees_padded(t["media_employee"], t["trade_employees"])
 
 
 def employee_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+    """Each employee's management chain, depth and top manager."""
     t = Tables(spark, folder)
     return analytics.employee_hierarchy(t["media_employee"], t["trade_employees"])
 
 
 def hierarchy_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Own and whole-team net sales of every employee."""
     t = Tables(spark, folder)
     return analytics.hierarchy_rollup(t["media_employee"], t["trade_employees"],
                                       _fact(spark, folder))
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and spending segments over all order history."""
     t = Tables(spark, folder)
     return analytics.customer_segments(analytics.order_lines(
         t["media_invoice"], t["media_invoice_line"], t["trade_orders"], t["trade_order_details"]))
 
 
 def artist_album_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Albums per artist, derived from the track catalogue."""
     return analytics.artist_album_counts(Tables(spark, folder)["media_track"])
 
 
 def top_artists(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten artists with the most albums."""
     return analytics.top_artists(Tables(spark, folder)["media_track"])
 
 
 def first_albums_by_artist(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ten artist and album pairs by artist name."""
     return analytics.first_albums_by_artist(Tables(spark, folder)["media_track"])
 
 
@@ -350,6 +405,7 @@ def keep_last(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_all_sources(spark: SparkSession, folder: str, run_date=None,
                       work_root: str | None = None) -> DataFrame:
+    """Clean and snapshot every source table for a run date; per-table counts."""
     work_root = work_root or fresh_dir(spark, "clean_all_sources")
     return etl.clean_all_sources(spark, Tables(spark, folder), f"{work_root}/clean",
                                  run_date or default_run_date())
@@ -357,6 +413,7 @@ def clean_all_sources(spark: SparkSession, folder: str, run_date=None,
 
 def quality_report_run(spark: SparkSession, folder: str, run_date=None,
                        work_root: str | None = None) -> DataFrame:
+    """Clean, snapshot and log every table, continuing past failures; outcomes per table."""
     work_root = work_root or fresh_dir(spark, "quality_report_run")
     summary, _ = etl.quality_report_run(spark, Tables(spark, folder), work_root,
                                         run_date or default_run_date())
@@ -365,12 +422,14 @@ def quality_report_run(spark: SparkSession, folder: str, run_date=None,
 
 def master_etl(spark: SparkSession, folder: str, run_date=None,
                work_root: str | None = None) -> DataFrame:
+    """The whole daily run: snapshots, star schema and mart upsert; mart row counts."""
     work_root = work_root or fresh_dir(spark, "master_etl")
     return etl.master_etl(spark, folder, work_root, run_date or default_run_date())
 
 
 def load_check(spark: SparkSession, folder: str, run_date=None,
                work_root: str | None = None) -> DataFrame:
+    """Mart row counts and fact keys without a dimension row after a daily run."""
     work_root = work_root or fresh_dir(spark, "load_check")
     etl.master_etl(spark, folder, work_root, run_date or default_run_date())
     return etl.load_check(spark, f"{work_root}/mart")
@@ -378,12 +437,14 @@ def load_check(spark: SparkSession, folder: str, run_date=None,
 
 def mart_load_dimensions(spark: SparkSession, folder: str,
                          work_root: str | None = None) -> DataFrame:
+    """Upsert the five dimensions twice into an empty mart; row counts."""
     work_root = work_root or fresh_dir(spark, "mart_load_dimensions")
     return etl.mart_load_dimensions(spark, Tables(spark, folder), f"{work_root}/mart")
 
 
 def rejected_rows(spark: SparkSession, folder: str, run_date=None,
                   work_root: str | None = None) -> DataFrame:
+    """Write accepted order lines and quarantine the rejected ones; the rejects."""
     work_root = work_root or fresh_dir(spark, "rejected_rows")
     return etl.rejected_rows(spark, Tables(spark, folder)["trade_order_details"], work_root,
                              run_date or default_run_date())
@@ -391,12 +452,14 @@ def rejected_rows(spark: SparkSession, folder: str, run_date=None,
 
 def mart_full_refresh(spark: SparkSession, folder: str,
                       work_root: str | None = None) -> DataFrame:
+    """Replace the mart fact with the built fact and read it back."""
     work_root = work_root or fresh_dir(spark, "mart_full_refresh")
     return etl.full_refresh_fact(spark, _fact(spark, folder), f"{work_root}/mart")
 
 
 def mart_table_contract(spark: SparkSession, folder: str,
                         work_root: str | None = None) -> DataFrame:
+    """Store the product dimension under its fixed mart schema and read it back."""
     work_root = work_root or fresh_dir(spark, "mart_table_contract")
     return etl.table_contract(spark, dim_products(spark, folder), f"{work_root}/mart",
                               "dim_products")
@@ -430,6 +493,7 @@ def database_export(spark: SparkSession, folder: str, url: str | None = None) ->
 
 def stream_fact_upsert(spark: SparkSession, folder: str,
                        work_root: str | None = None) -> DataFrame:
+    """Merge streamed trade order lines into the mart fact by key."""
     work_root = work_root or fresh_dir(spark, "stream_fact_upsert")
     return streams.stream_fact_upsert(spark, table_path(folder, "trade_order_details"),
                                       Tables(spark, folder)["trade_orders"], work_root)
@@ -437,6 +501,7 @@ def stream_fact_upsert(spark: SparkSession, folder: str,
 
 def stream_daily_sales(spark: SparkSession, folder: str,
                        work_root: str | None = None) -> DataFrame:
+    """Running daily net sales per source from streamed lines."""
     work_root = work_root or fresh_dir(spark, "stream_daily_sales")
     t = Tables(spark, folder)
     return streams.stream_daily_sales(spark, table_path(folder, "media_invoice_line"),
@@ -446,6 +511,7 @@ def stream_daily_sales(spark: SparkSession, folder: str,
 
 def stream_windowed_sales_watermark(spark: SparkSession, folder: str,
                                     work_root: str | None = None) -> DataFrame:
+    """Weekly event-time sales from streamed lines with a lateness watermark."""
     work_root = work_root or fresh_dir(spark, "stream_windowed_sales")
     t = Tables(spark, folder)
     return streams.stream_windowed_sales(spark, table_path(folder, "media_invoice_line"),
@@ -456,12 +522,14 @@ def stream_windowed_sales_watermark(spark: SparkSession, folder: str,
 
 def stream_dedup_lines(spark: SparkSession, folder: str,
                        work_root: str | None = None) -> DataFrame:
+    """Streamed invoice lines with repeated ids passed on once."""
     work_root = work_root or fresh_dir(spark, "stream_dedup_lines")
     return streams.stream_dedup_lines(spark, table_path(folder, "media_invoice_line"), work_root)
 
 
 def stream_quality_monitor(spark: SparkSession, folder: str,
                            work_root: str | None = None) -> DataFrame:
+    """Live failed-check counts per table, column and rule of the line streams."""
     work_root = work_root or fresh_dir(spark, "stream_quality_monitor")
     paths = {name: table_path(folder, name) for name in LINE_TABLES}
     return streams.stream_quality_monitor(spark, paths, work_root)
@@ -469,6 +537,7 @@ def stream_quality_monitor(spark: SparkSession, folder: str,
 
 def stream_first_orders(spark: SparkSession, folder: str,
                         work_root: str | None = None) -> DataFrame:
+    """First and latest order date and order count per customer from streamed headers."""
     work_root = work_root or fresh_dir(spark, "stream_first_orders")
     return streams.stream_first_orders(spark, table_path(folder, "media_invoice"),
                                        table_path(folder, "trade_orders"), work_root)
