@@ -59,3 +59,14 @@ def test_snapshot_diff(spark):
                                   "id int, v string, x double")
     got = sorted(tuple(r) for r in snapshot_diff(before, after, ["id"]).collect())
     assert got == [(2, "changed"), (3, "removed"), (4, "added")]
+
+
+def test_null_keys_skip_the_join(spark):
+    from tidemart.operators.joins import anti_join_on_key, left_join_on_key
+    left = spark.createDataFrame([(1, 10), (2, None), (3, 99), (4, None)], "id int, k int")
+    right = spark.createDataFrame([(10, "a"), (11, "b")], "rk int, name string")
+    got = sorted(tuple(r) for r in left_join_on_key(left, right, "k", "rk").collect())
+    assert got == [(1, 10, 10, "a"), (2, None, None, None), (3, 99, None, None),
+                   (4, None, None, None)]
+    keys = spark.createDataFrame([(10,)], "k int")
+    assert sorted(r.id for r in anti_join_on_key(left, keys, "k").collect()) == [2, 3, 4]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidemart.functions.dates import parse_date, year_of_text
 from tidemart.functions.keys import date_key, hash_key, prefixed_key
 from tidemart.functions.text import SPACE_CLASS, join_names, split_first_space
+from tidemart.operators.joins import anti_join_on_key
 from tidemart.operators.quality import apply_rules
 from tidemart.plans.rulesets import RULES
 from tidemart.plans.star import CALENDAR_END, CALENDAR_START, FACT_ORDERS_SQL
@@ -78,12 +79,14 @@ def sales_key_hash(fact: DataFrame) -> DataFrame:
 def orphan_lines(invoice: DataFrame, invoice_line: DataFrame, orders: DataFrame,
                  order_details: DataFrame) -> DataFrame:
     """Distinct lines whose order id is NULL or matches no header of its source."""
-    media = (invoice_line.select("InvoiceLineId", "InvoiceId").dropDuplicates(["InvoiceLineId"])
-             .join(invoice.select("InvoiceId").distinct(), "InvoiceId", "left_anti")
+    media = (anti_join_on_key(
+                 invoice_line.select("InvoiceLineId", "InvoiceId").dropDuplicates(["InvoiceLineId"]),
+                 invoice.select("InvoiceId").distinct(), "InvoiceId")
              .select(F.lit(MEDIA.source_id).alias("source_system_id"),
                      F.col("InvoiceLineId").alias("line_id"), F.col("InvoiceId").alias("order_id")))
-    trade = (order_details.select("LineId", "OrderID").dropDuplicates(["LineId"])
-             .join(orders.select("OrderID").distinct(), "OrderID", "left_anti")
+    trade = (anti_join_on_key(
+                 order_details.select("LineId", "OrderID").dropDuplicates(["LineId"]),
+                 orders.select("OrderID").distinct(), "OrderID")
              .select(F.lit(TRADE.source_id).alias("source_system_id"),
                      F.col("LineId").alias("line_id"), F.col("OrderID").alias("order_id")))
     return media.unionByName(trade)

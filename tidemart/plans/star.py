@@ -18,6 +18,7 @@ from pyspark.sql.types import DataType, StringType
 from tidemart.functions.dates import month_name, parse_date, weekday_name
 from tidemart.functions.keys import date_key, hash_key, prefixed_key
 from tidemart.functions.text import SPACE_CLASS, split_first_space
+from tidemart.operators.joins import left_join_on_key
 from tidemart.operators.quality import apply_rules
 from tidemart.plans.rulesets import RULES
 from tidemart.sources.catalog import MEDIA, SOURCES, TRADE
@@ -241,7 +242,7 @@ def trade_products(products: DataFrame, suppliers: DataFrame) -> DataFrame:
     p = clean(products, "trade_products")
     s = clean(suppliers, "trade_suppliers").select(
         F.col("SupplierID").alias("_supplier_id"), F.col("CompanyName").alias("_supplier_name"))
-    joined = p.join(s, p["SupplierID"] == s["_supplier_id"], "left")
+    joined = left_join_on_key(p, s, "SupplierID", "_supplier_id")
     return joined.select(
         prefixed_key(TRADE.prefix, F.col("ProductID"), _dtype(p, "ProductID")).alias("product_id"),
         column_or(p, "ProductName").alias("product_name"),
@@ -265,15 +266,18 @@ def media_fact(invoice: DataFrame, invoice_line: DataFrame, customer: DataFrame,
                with_line_id: bool = False) -> DataFrame:
     """Media invoice lines at line grain, joined to their invoice header.
 
-    Repeated copies are collapsed on their id first (partial aggregation
-    removes copies before the shuffle), orphan lines drop at the inner join,
-    and the support rep comes from the invoice's customer.
+    Repeated copies are collapsed on their id (partial aggregation removes
+    copies before the shuffle), orphan lines drop at the inner join, and the
+    support rep comes from the invoice's customer.
     """
-    headers = (invoice.select("InvoiceId", "CustomerId", "InvoiceDate")
-               .filter(F.col("InvoiceId").isNotNull())
-               .dropDuplicates(["InvoiceId"]))
+    # The rep lookup runs before the copies are collapsed, so rows without a
+    # customer bypass the join by a second pruned scan rather than a second
+    # shuffle; copies of an invoice give identical rows and collapse after.
     reps = customer.select(F.col("CustomerId").alias("_cust_id"), "SupportRepId")
-    headers = headers.join(reps, headers["CustomerId"] == reps["_cust_id"], "left")
+    headers = left_join_on_key(
+        invoice.select("InvoiceId", "CustomerId", "InvoiceDate")
+        .filter(F.col("InvoiceId").isNotNull()),
+        reps, "CustomerId", "_cust_id").dropDuplicates(["InvoiceId"])
     lines = (invoice_line.select("InvoiceLineId", "InvoiceId", "TrackId", "UnitPrice", "Quantity")
              .filter(F.col("InvoiceId").isNotNull())
              .dropDuplicates(["InvoiceLineId"]))
