@@ -297,7 +297,8 @@ def column_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Exact IQR fences and values outside them per numeric column."""
     t = Tables(spark, folder)
-    return _union(profile.iqr_outliers(t[n], n) for n in ("trade_order_details", "media_invoice"))
+    return profile.iqr_outliers_of_tables(
+        [(t[n], n) for n in ("trade_order_details", "media_invoice")])
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,17 +42,39 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     NULLs.  The result is a few numbers per column; the values themselves stay
     on the executors.
     """
-    columns = list(columns)
-    if not columns:
+    found = exact_quantiles_of_tables([(df, list(columns))], probs, partitions)
+    return {c: found[(0, c)] for c in columns}
+
+
+def exact_quantiles_of_tables(tables: Sequence[tuple[DataFrame, Sequence[str]]],
+                              probs: Sequence[float], partitions: int | None = None
+                              ) -> dict[tuple[int, str], list[float | None]]:
+    """``exact_quantiles`` for columns of several tables in one pass.
+
+    The columns of all tables are ranked together, so one range partitioning,
+    one checkpoint and one pandas pass serve them all.  Keys of the result are
+    (table index, column).
+    """
+    labels = [(t, c) for t, (_, cols) in enumerate(tables) for c in cols]
+    if not labels:
         return {}
-    spark = df.sparkSession
+    spark = tables[0][0].sparkSession
     ensure_checkpoint_dir(spark)
-    pairs = F.array(*[F.struct(F.lit(i).alias("cid"), F.col(c).cast("double").alias("v"))
-                      for i, c in enumerate(columns)])
-    values = (df.select(F.inline(pairs))
-              .filter(F.col("v").isNotNull() & ~F.isnan("v")))
+    frames = []
+    cid = 0
+    for df, cols in tables:
+        if not cols:
+            continue
+        pairs = F.array(*[F.struct(F.lit(cid + i).alias("cid"), F.col(c).cast("double").alias("v"))
+                          for i, c in enumerate(cols)])
+        frames.append(df.select(F.inline(pairs)))
+        cid += len(cols)
+    values = frames[0]
+    for f in frames[1:]:
+        values = values.unionByName(f)
+    values = values.filter(F.col("v").isNotNull() & ~F.isnan("v"))
     counts = values.groupBy("cid", "v").agg(F.count(F.lit(1)).alias("w"))
-    parts = range_partitions(df, partitions)
+    parts = partitions or max(range_partitions(df) for df, _ in tables)
     ranked = (counts.repartitionByRange(parts, "cid", "v")
               .sortWithinPartitions("cid", "v")
               .checkpoint(eager=True))
@@ -93,11 +115,11 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
 
     picked = ranked.mapInPandas(pick, "cid int, rank long, v double").collect()
     at = {(r["cid"], r["rank"]): r["v"] for r in picked}
-    result: dict[str, list[float | None]] = {}
-    for cid, name in enumerate(columns):
+    result: dict[tuple[int, str], list[float | None]] = {}
+    for cid, label in enumerate(labels):
         n = totals.get(cid, 0)
         if n == 0:
-            result[name] = [None for _ in probs]
+            result[label] = [None for _ in probs]
             continue
         qs = []
         for p in probs:
@@ -105,5 +127,5 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
             lo, hi = int(math.floor(pos)), int(math.ceil(pos))
             v_lo, v_hi = at[(cid, lo)], at[(cid, hi)]
             qs.append(v_lo + (pos - lo) * (v_hi - v_lo))
-        result[name] = qs
+        result[label] = qs
     return result
