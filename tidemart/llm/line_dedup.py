@@ -44,19 +44,20 @@ def repeated_lines(lines: DataFrame, min_words: int) -> DataFrame:
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 20, id_column: str = "doc_id",
-                          text_column: str = "text") -> DataFrame:
+                          text_column: str = "text", order_column: str | None = None) -> DataFrame:
     """Delete every run of lines that starts earlier in the corpus, by id and line number.
 
     Runs of at least ``min_words`` words count; the earliest copy stays, also within one
     document.  Lines without a word are never compared.  Returns one row per input row: the
     id column, ``n_lines``, ``n_removed`` and ``text`` (the other lines).  A null text counts
     as empty.  A null id counts as the last; rows with the same id and text are judged alike.
-    Other input columns are left out.
+    Other input columns are left out.  If another column puts documents in order,
+    ``order_column`` names it, and the id may be of any type.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     body = F.coalesce(F.col(text_column), F.lit(""))
     docs = docs.select(F.xxhash64(id_column, text_column).alias("key"), F.col(id_column).alias("own_id"),
-                       F.coalesce(F.col(id_column).cast("long"), F.lit(LAST)).alias("id"), body.alias("text"))
+                       F.coalesce(F.col(order_column or id_column).cast("long"), F.lit(LAST)).alias("id"), body.alias("text"))
     lines = (docs.select("key", "id", F.posexplode(F.split("text", "\n", -1)).alias("pos", "line"))
              .select("key", "id", "pos", F.xxhash64("line").alias("rank"), F.size(words_of(F.col("line"))).alias("words"))
              .where("words > 0").distinct())
