@@ -24,7 +24,7 @@ from tidemart.llm.repeats import Names, mix
 
 SPACE = "▁"
 WORD = regex.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 400_000
 LATTICE_TEXTS = 300            # texts whose new words are solved at once
 LAST = 2**63 - 1               # stands for a missing id
 

@@ -32,6 +32,7 @@ from tidemart.session import ensure_checkpoint_dir
 SETTLE, WHOLE, OPEN = 0, 1, 2   # kinds of packed rows: to be compared; repeated; to be named
 SEEN, CROWDED = 1, 2            # flags of an entry: it has a copy; its anchor has more surroundings
 CROWD = 4                       # surroundings of one anchor that a batch sends singly
+PORTION = 4 << 20               # bytes of text whose entries are held at once
 SEGMENT = 1 << 20               # windows of a long document handled at once
 POSITION = np.uint64((1 << 24) - 1)
 LAST = 2**63 - 1               # stands for a missing id
@@ -126,6 +127,14 @@ def anchored(symbols: np.ndarray, scheme: Scheme):
         yield (priorities[at], names(starts, starts + sizes + scheme.length - 1), starts, sizes)
 
 
+def portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Cut batches so that each holds texts of bounded total length (or one long text)."""
+    for batch in batches:
+        size = np.cumsum(batch["text"].map(len)) // PORTION
+        for _, some in batch.groupby(size.to_numpy(), sort=False):
+            yield some
+
+
 def _groups(*sorted_columns: np.ndarray) -> np.ndarray:
     """The number of each row's group, for rows sorted by these columns."""
     new = np.zeros(len(sorted_columns[0]), np.int64)
@@ -256,7 +265,7 @@ def with_repeats(docs: DataFrame, row_id: Column, text: Column, scheme: Scheme)
                        F.coalesce(text, F.lit("")).cast("binary").alias("text"))
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in portions(batches):
             parts = []
             for key, row, body in zip(batch["key"], batch["id"], batch["text"], strict=True):
                 symbols = scheme.symbols(body)
@@ -265,7 +274,7 @@ def with_repeats(docs: DataFrame, row_id: Column, text: Column, scheme: Scheme)
             yield _condense(_entries(parts), buckets, scheme.earlier_only)
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in portions(batches):
             parts = []
             for key, row, body, spans in zip(batch["key"], batch["id"], batch["text"],
                                              batch["spans"], strict=True):

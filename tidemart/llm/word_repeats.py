@@ -21,7 +21,7 @@ from tidemart.llm.repeats import MAX, Names, Scheme, covered, mix, restored_id,
 
 MARGIN = 3          # words around a phrase start that decide that it is one
 PHRASE = 4          # words in the longest phrase
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 
 
 class WordHashes(dict):
