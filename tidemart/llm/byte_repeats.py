@@ -57,11 +57,11 @@ def remove_repeated_bytes(docs: DataFrame, threshold: int = 400, id_column: str
     def removed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for text, spans in zip(batch["text"], batch["spans"], strict=True):
-                if spans is None:
+            for text, *runs in zip(batch["text"], batch["starts"], batch["sizes"], strict=True):
+                if runs[0] is None:
                     rows.append((len(text), 0, 0, text))
                     continue
-                gone = covered(spans, len(text), threshold)
+                gone = covered(*runs, len(text), threshold)
                 runs = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
                 kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
                 rows.append((len(text), len(text) - len(kept), runs, kept))

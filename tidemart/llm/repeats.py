@@ -41,7 +41,7 @@ MAX = np.uint64(2**64 - 1)
 COLUMNS = {"anchors": np.uint64, "names": np.uint64, "ids": np.int64, "flags": np.uint8,
            "keys": np.int64, "starts": np.uint32, "sizes": np.uint32}
 PACKED = "bucket int, kind int, " + ", ".join(f"{c} binary" for c in COLUMNS)
-FINDINGS = "key long, kind int, starts binary, sizes binary"
+FINDINGS = "key long, starts binary, sizes binary"
 FILTER_BITS = 1 << 23
 
 
@@ -213,26 +213,36 @@ def _entries(parts: list[tuple]) -> dict:
                     "flags": np.zeros(len(whole["starts"]), np.uint8)}
 
 
-def covered(spans, length: int, reach: int) -> np.ndarray:
+def covered(starts: bytes | None, sizes: bytes | None, length: int, reach: int) -> np.ndarray:
     """Mark the positions below ``length`` that lie in windows of these runs; each
     window covers ``reach`` positions."""
     edges = np.zeros(length + 1, np.int64)
-    for span in spans if spans is not None else ():
-        starts = np.frombuffer(span["starts"], np.uint32).astype(np.int64)
-        np.add.at(edges, starts, 1)
-        np.add.at(edges, starts + np.frombuffer(span["sizes"], np.uint32) + reach - 1, -1)
+    begin = np.frombuffer(starts or b"", np.uint32).astype(np.int64)
+    np.add.at(edges, begin, 1)
+    np.add.at(edges, begin + np.frombuffer(sizes or b"", np.uint32) + reach - 1, -1)
     return np.cumsum(edges[:-1]) > 0
 
 
-def _with_findings(docs: DataFrame, findings: DataFrame, others: bool) -> DataFrame:
-    """Add each document's findings as ``spans``; ``others``: keep documents without.
+def _gathered(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per document with all its runs."""
+    parts = list(rows)
+    columns = ("keys", "starts", "sizes")
+    runs = _runs(*(np.frombuffer(b"".join(b"".join(p[c]) for p in parts), COLUMNS[c]) for c in columns))
+    keys = runs["keys"]
+    edges = np.flatnonzero(np.diff(_groups(keys), prepend=-1, append=-1)).tolist() if len(keys) else [0]
+    pairs = list(zip(edges[:-1], edges[1:], strict=True))
+    yield pd.DataFrame({"key": keys[edges[:-1]], **{c: [runs[c][a:b].tobytes() for a, b in pairs]
+                                                    for c in ("starts", "sizes")}})
+
+
+def _with_findings(docs: DataFrame, findings: DataFrame, buckets: int, others: bool) -> DataFrame:
+    """Add each document's packed findings as ``starts`` and ``sizes``; ``others``: keep
+    documents without.
 
     A bitmap of fixed size sorts out most documents without findings before the join, so
     their texts are not shuffled.  A full bitmap only costs time.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    spans = (findings.groupBy("key").agg(F.collect_list(F.struct("starts", "sizes")).alias("spans"))
-             .checkpoint())
+    spans = findings.repartitionById(buckets, "bucket").mapInPandas(_gathered, FINDINGS).checkpoint()
     words = (spans.selectExpr(f"pmod(key, {FILTER_BITS}) AS place")
              .groupBy(F.expr("int(place div 64)").alias("word"))
              .agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))").alias("bits")).toPandas())
@@ -248,18 +258,17 @@ def _with_findings(docs: DataFrame, findings: DataFrame, others: bool) -> DataFr
     found = marked.where("marked").drop("marked").join(spans, "key", "left" if others else "inner")
     if not others:
         return found
-    rest = marked.where("not marked").drop("marked")
-    return found.unionByName(rest.withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType)))
+    return found.unionByName(marked.where("not marked").drop("marked"), allowMissingColumns=True)
 
 
 def with_repeats(docs: DataFrame, row_id: Column, text: Column, scheme: Scheme) -> DataFrame:
     """Each row's ``id`` and ``text`` (as bytes), with the runs of its repeated windows.
 
-    ``spans`` holds packed arrays that ``covered`` reads; it is null where no window is
-    repeated.  Rows are told apart by a hash of id and text, so repeated rows and rows
+    ``starts`` and ``sizes`` hold packed arrays that ``covered`` reads; they are null where no
+    window is repeated.  Rows are told apart by a hash of id and text, so repeated rows and rows
     without an id are fine; a missing id counts as the largest.
     """
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.xxhash64(row_id, text).alias("key"),
                        F.coalesce(row_id.cast("long"), F.lit(LAST)).alias("id"),
                        F.coalesce(text, F.lit("")).cast("binary").alias("text"))
@@ -276,10 +285,10 @@ def with_repeats(docs: DataFrame, row_id: Column, text: Column, scheme: Scheme)
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in portions(batches):
             parts = []
-            for key, row, body, spans in zip(batch["key"], batch["id"], batch["text"],
-                                             batch["spans"], strict=True):
+            for key, row, body, *runs in zip(*(batch[c] for c in ("key", "id", "text", "starts", "sizes")),
+                                             strict=True):
                 symbols = scheme.symbols(body)
-                starts = np.flatnonzero(covered(spans, len(symbols), 1))
+                starts = np.flatnonzero(covered(*runs, len(symbols), 1))
                 if len(starts):
                     names = scheme.names(symbols, starts)
                     same = np.zeros(len(starts), np.uint64)
@@ -287,36 +296,29 @@ def with_repeats(docs: DataFrame, row_id: Column, text: Column, scheme: Scheme)
             yield _condense(_entries(parts), buckets, scheme.earlier_only)
 
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = {kind: {c: [] for c in COLUMNS} for kind in (SETTLE, WHOLE, OPEN)}
+        held = {c: [] for c in COLUMNS}
         for batch in batches:
-            for kind, rows in batch.groupby("kind"):
-                for c, kept in held[kind].items():
-                    kept.append(b"".join(rows[c]))
-        all_of = {kind: {c: np.frombuffer(b"".join(v), COLUMNS[c]) for c, v in columns.items()}
-                  for kind, columns in held.items()}
-        found = {kind: [tuple(all_of[kind][c] for c in ("keys", "starts", "sizes"))]
-                 for kind in (WHOLE, OPEN)}
-        if len(all_of[SETTLE]["keys"]):
-            e, repeated, stands, groups, anchor = _compare(all_of[SETTLE], scheme.earlier_only)
-            crowd = np.bincount(anchor, e["flags"] & CROWDED)[anchor] > 0
-            for kind, chosen in ((WHOLE, repeated), (OPEN, stands & (crowd | (groups > 1)))):
-                found[kind].append(tuple(e[c][chosen] for c in ("keys", "starts", "sizes")))
-        for kind, parts in found.items():
-            runs = _runs(*map(np.concatenate, zip(*parts, strict=True)))
-            edges = np.flatnonzero(np.diff(_groups(runs["keys"]), prepend=-1, append=-1)) if len(runs["keys"]) else [0]
-            for a in range(0, len(edges) - 1, 10_000):
-                some = list(zip(edges[a:a + 10_000], edges[a + 1:a + 10_001]))
-                yield pd.DataFrame({"key": [runs["keys"][i] for i, _ in some], "kind": kind,
-                                    "starts": [runs["starts"][i:j].tobytes() for i, j in some],
-                                    "sizes": [runs["sizes"][i:j].tobytes() for i, j in some]})
+            ready = batch["kind"] != SETTLE
+            if ready.any():
+                yield batch[ready]
+            for c, kept in held.items():
+                kept.append(b"".join(batch[c][~ready]))
+        entries = {c: np.frombuffer(b"".join(held.pop(c)), COLUMNS[c]) for c in COLUMNS}
+        if not len(entries["keys"]):
+            return
+        e, repeated, stands, groups, anchor = _compare(entries, scheme.earlier_only)
+        crowd = np.bincount(anchor, e["flags"] & CROWDED)[anchor] > 0
+        for kind, chosen in ((WHOLE, repeated), (OPEN, stands & (crowd | (groups > 1)))):
+            runs = _runs(*(e[c][chosen] for c in ("keys", "starts", "sizes")))
+            rows = list(_packed(buckets, kind, mix(runs["keys"].view(np.uint64)), runs))
+            yield pd.DataFrame(rows, columns=["bucket", "kind", *COLUMNS])
 
     ensure_checkpoint_dir(docs.sparkSession)
-    first = (docs.mapInPandas(anchors, PACKED).repartition("bucket")
-             .mapInPandas(settle, FINDINGS).checkpoint())
-    open_docs = _with_findings(docs, first.where(F.col("kind") == OPEN), others=False)
-    second = open_docs.mapInPandas(windows, PACKED).repartition("bucket").mapInPandas(settle, FINDINGS)
+    first = docs.mapInPandas(anchors, PACKED).repartitionById(buckets, "bucket").mapInPandas(settle, PACKED).checkpoint()
+    open_docs = _with_findings(docs, first.where(F.col("kind") == OPEN), buckets, others=False)
+    second = open_docs.mapInPandas(windows, PACKED).repartitionById(buckets, "bucket").mapInPandas(settle, PACKED)
     whole = first.unionByName(second).where(F.col("kind") == WHOLE)
-    return _with_findings(docs, whole, others=True).drop("key")
+    return _with_findings(docs, whole, buckets, others=True).drop("key")
 
 
 def restored_id(name: str) -> Column:

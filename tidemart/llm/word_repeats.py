@@ -96,11 +96,11 @@ def remove_repeated_words(docs: DataFrame, window: int = 13, id_column: str = "d
     def removed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for text, spans in zip(batch["text"], batch["spans"], strict=True):
+            for text, *runs in zip(batch["text"], batch["starts"], batch["sizes"], strict=True):
                 words = text.split()
                 n = len(words)
-                if spans is not None:
-                    gone = covered(spans, n, window)
+                if runs[0] is not None:
+                    gone = covered(*runs, n, window)
                     words = [w for w, g in zip(words, gone.tolist(), strict=True) if not g]
                 rows.append((n, n - len(words), b" ".join(words).decode("utf-8", "replace")))
             rows = pd.DataFrame(rows, columns=["n_words", "n_removed", "text"])
