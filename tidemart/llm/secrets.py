@@ -28,7 +28,7 @@ KINDS = ("assign", "access", "hex", "random")
 #: Encodings by the characters that a token uses, and their alphabets in order.
 ENCODINGS = (
     ("hex", r"^([0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef"),
-    ("base36", r"^([0-9a-z]+|[0-9A-Z]+)$", string.ascii_lowercase + string.digits),
+    ("base36", r"^(?=.*[0-9])([0-9a-z]+|[0-9A-Z]+)$", string.ascii_lowercase + string.digits),
     ("base64", r"", string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"),
 )
 CLASSES = 4                    # equal parts of an alphabet whose counts are compared
