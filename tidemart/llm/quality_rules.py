@@ -10,19 +10,20 @@ from tidemart.llm.expressions import let, words_of
 SYMBOLS = r"[#*$%&|<>]"
 #: Lines of prose end in one of these, maybe inside closing quotes or brackets.
 SENTENCE_END = r"""[.!?:;…。！？؟]["'”’»)\]]*\s*$"""
-#: Three or more items set apart as in menus and link lists.
-NAVIGATION = r"([^|•»›→]{1,40}[|•»›→]\s*){3}"
+#: What sets items apart in menus and link lists, and the longest usual item.
+SEPARATOR, ITEM = r"[|•»›→]", 40
 #: Phrases of notices that sites repeat on every page.
 BOILERPLATE = (r"(?i)\b(all rights reserved|terms of (use|service)|privacy policy|cookie (policy|settings)|"
                r"(uses|accept) cookies|enable javascript|lorem ipsum|subscribe to our|sign up for our)\b")
-#: Marks after single words, as in shouted or scraped text.
-MARKED_WORDS = r"([^\s.!?]+([!?]{2,}|[#*$%&]{2,})\s*){3}"
+#: Clusters of marks, as after single words of shouted or scraped text.
+MARKS = r"[!?#*$%&]{2,}"
 
 
 def good_line(line: Column) -> Column:
-    """Whether a line reads as prose."""
-    return (line.rlike(SENTENCE_END) & ~line.rlike(NAVIGATION) & ~line.rlike(BOILERPLATE)
-            & ~line.rlike(MARKED_WORDS))
+    """Whether a line reads as prose.  Every test takes time in proportion to the line."""
+    items = F.regexp_count(line, F.lit(SEPARATOR))
+    menu = (items >= 3) & (F.char_length(line) <= ITEM * (items + 1))
+    return (line.rlike(SENTENCE_END) & ~menu & (F.regexp_count(line, F.lit(MARKS)) < 3) & ~line.rlike(BOILERPLATE))
 
 
 def repeated_words(words: Column) -> Column:
