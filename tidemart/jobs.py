@@ -381,19 +381,23 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
         t["media_invoice"], t["media_invoice_line"], t["trade_orders"], t["trade_order_details"]))
 
 
+def _artists_and_albums(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return tuple(spark.read.parquet(f"{folder}/{t}.parquet") for t in ("media_artist", "media_album"))
+
+
 def artist_album_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Albums per artist, derived from the track catalogue."""
-    return analytics.artist_album_counts(Tables(spark, folder)["media_track"])
+    """Albums per artist name."""
+    return analytics.artist_album_counts(*_artists_and_albums(spark, folder))
 
 
 def top_artists(spark: SparkSession, folder: str) -> DataFrame:
     """The ten artists with the most albums."""
-    return analytics.top_artists(Tables(spark, folder)["media_track"])
+    return analytics.top_artists(*_artists_and_albums(spark, folder))
 
 
 def first_albums_by_artist(spark: SparkSession, folder: str) -> DataFrame:
     """The first ten artist and album pairs by artist name."""
-    return analytics.first_albums_by_artist(Tables(spark, folder)["media_track"])
+    return analytics.first_albums_by_artist(*_artists_and_albums(spark, folder))
 
 
 def keep_last(spark: SparkSession, folder: str) -> DataFrame:

@@ -114,15 +114,16 @@ def upsert(spark: SparkSession, mart_root: str, table: str, batch: DataFrame,
     are not merged; they are written to ``rejects_root`` when given, and the
     function returns their number.
 
-    With ``keep_order`` the ordering column is stored beside the contract
-    columns and a stored row wins over a batch row with a smaller order, so
-    the result does not depend on the order in which batches arrive.
+    Mart tables store the ordering column beside the contract columns, so batch loads
+    and streams can share a table.  With ``keep_order`` a stored row wins over a batch
+    row with a smaller order, so the result does not depend on the order in which
+    batches arrive; rows stored without an order lose to those that have one.
     """
     default_schema, default_keys = MART_TABLES.get(table, (None, None))
     schema = schema or default_schema
     keys = list(keys or default_keys)
     stored_schema = schema
-    if keep_order:
+    if (keep_order or table in MART_TABLES) and order_by and order_by not in schema.fieldNames():
         stored_schema = StructType(list(schema.fields) + [
             StructField(order_by, batch.schema[order_by].dataType, True)])
     root = table_root(mart_root, table)
@@ -143,10 +144,11 @@ def upsert(spark: SparkSession, mart_root: str, table: str, batch: DataFrame,
         versioned.write_version(typed, root, sort_by=keys)
         return rejects
     if keep_order:
-        merged = keep_last(stored.unionByName(typed), keys, order_by).select(*stored.columns)
+        # A struct is never NULL, so rows without an order still count as least.
+        merged = keep_last(stored.unionByName(typed, allowMissingColumns=True), keys, F.struct(order_by))
     else:
         kept = stored.join(typed.select(*keys), keys, "left_anti").select(*stored.columns)
-        merged = kept.unionByName(typed)
+        merged = kept.unionByName(typed, allowMissingColumns=True)
     versioned.write_version(merged, root, sort_by=keys)
     return rejects
 
