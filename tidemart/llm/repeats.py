@@ -31,6 +31,7 @@ from tidemart.session import ensure_checkpoint_dir
 
 SETTLE, WHOLE, OPEN = 0, 1, 2   # kinds of packed rows: to be compared; repeated; to be named
 SEEN, CROWDED = 1, 2            # flags of an entry: it has a copy; its anchor has more surroundings
+SHARE = 4                       # buckets of entries for each bucket of findings, which are smaller
 CROWD = 4                       # surroundings of one anchor that a batch sends singly
 PORTION = 4 << 20               # bytes of text whose entries are held at once
 SEGMENT = 1 << 20               # windows of a long document handled at once
@@ -174,9 +175,9 @@ def _runs(keys, starts, sizes):
             "sizes": sizes.astype(np.uint32)}
 
 
-def _packed(buckets: int, kind: int, route: np.ndarray, columns: dict) -> Iterator[dict]:
+def _packed(kind: int, to: np.ndarray, columns: dict) -> Iterator[dict]:
     """One row per bucket that holds its entries as arrays."""
-    to = (route % np.uint64(buckets)).astype(np.int64)
+    to = to.astype(np.int64)
     order = np.argsort(to, kind="stable")
     edges = np.flatnonzero(np.diff(to[order], prepend=-1, append=-1))
     columns = {c: v[order] for c, v in columns.items()}
@@ -185,6 +186,15 @@ def _packed(buckets: int, kind: int, route: np.ndarray, columns: dict) -> Iterat
                **{c: columns[c][a:b].tobytes() if c in columns else b"" for c in COLUMNS}}
 
 
+def _found(buckets: int, kind: int, keys: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator[dict]:
+    """Rows with the runs of these windows, dealt by document to every ``SHARE``-th bucket.
+
+    Each task sends a row to each of these buckets, so few buckets keep the rows few.
+    """
+    runs = _runs(keys, starts, sizes)
+    return _packed(kind, mix(runs["keys"].view(np.uint64)) % np.uint64(buckets // SHARE) * np.uint64(SHARE), runs)
+
+
 def _condense(entries: dict, buckets: int, earlier_only: bool) -> pd.DataFrame:
     """Settle what one batch can settle by itself; send one entry for each group, and
     one for an anchor with many groups."""
@@ -194,10 +204,9 @@ def _condense(entries: dict, buckets: int, earlier_only: bool) -> pd.DataFrame:
         crowd = groups > CROWD
         send = stands & (~crowd | (np.diff(anchor, prepend=-1) > 0))
         e["flags"] = (SEEN * repeated + CROWDED * crowd).astype(np.uint8)
-        rows += _packed(buckets, SETTLE, e["anchors"][send], {c: v[send] for c, v in e.items()})
+        rows += _packed(SETTLE, e["anchors"][send] % np.uint64(buckets), {c: v[send] for c, v in e.items()})
         for kind, chosen in ((WHOLE, repeated & ~send), (OPEN, crowd & stands & ~send)):
-            found = _runs(*(e[c][chosen] for c in ("keys", "starts", "sizes")))
-            rows += _packed(buckets, kind, mix(found["keys"].view(np.uint64)), found)
+            rows += _found(buckets, kind, *(e[c][chosen] for c in ("keys", "starts", "sizes")))
     return pd.DataFrame(rows, columns=["bucket", "kind", *COLUMNS])
 
 
@@ -242,7 +251,8 @@ def _with_findings(docs: DataFrame, findings: DataFrame, buckets: int, others: b
     A bitmap of fixed size sorts out most documents without findings before the join, so
     their texts are not shuffled.  A full bitmap only costs time.
     """
-    spans = findings.repartitionById(buckets, "bucket").mapInPandas(_gathered, FINDINGS).checkpoint()
+    spans = (findings.repartitionById(buckets // SHARE, F.expr(f"int(bucket div {SHARE})"))
+             .mapInPandas(_gathered, FINDINGS).checkpoint())
     words = (spans.selectExpr(f"pmod(key, {FILTER_BITS}) AS place")
              .groupBy(F.expr("int(place div 64)").alias("word"))
              .agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))").alias("bits")).toPandas())
@@ -268,7 +278,7 @@ def with_repeats(docs: DataFrame, row_id: Column, text: Column, scheme: Scheme)
     window is repeated.  Rows are told apart by a hash of id and text, so repeated rows and rows
     without an id are fine; a missing id counts as the largest.
     """
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = SHARE * -(-int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2)
     docs = docs.select(F.xxhash64(row_id, text).alias("key"),
                        F.coalesce(row_id.cast("long"), F.lit(LAST)).alias("id"),
                        F.coalesce(text, F.lit("")).cast("binary").alias("text"))
@@ -309,8 +319,7 @@ def with_repeats(docs: DataFrame, row_id: Column, text: Column, scheme: Scheme)
         e, repeated, stands, groups, anchor = _compare(entries, scheme.earlier_only)
         crowd = np.bincount(anchor, e["flags"] & CROWDED)[anchor] > 0
         for kind, chosen in ((WHOLE, repeated), (OPEN, stands & (crowd | (groups > 1)))):
-            runs = _runs(*(e[c][chosen] for c in ("keys", "starts", "sizes")))
-            rows = list(_packed(buckets, kind, mix(runs["keys"].view(np.uint64)), runs))
+            rows = list(_found(buckets, kind, *(e[c][chosen] for c in ("keys", "starts", "sizes"))))
             yield pd.DataFrame(rows, columns=["bucket", "kind", *COLUMNS])
 
     ensure_checkpoint_dir(docs.sparkSession)
