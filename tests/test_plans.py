@@ -16,6 +16,13 @@ def test_sequential_keys_use_no_global_window(spark):
     assert "Window" not in _plan(dense_keys(df, ["n"], key_name="k"))
 
 
+def test_sales_reports_shuffle_lines_by_order_and_skip_customers(spark, small_dir):
+    plan = _plan(jobs.sales_by_source_year(spark, small_dir))
+    assert "hashpartitioning(InvoiceId#" in plan and "hashpartitioning(OrderID#" in plan
+    assert "hashpartitioning(InvoiceLineId#" not in plan and "hashpartitioning(LineId#" not in plan
+    assert "SupportRepId" not in plan
+
+
 def test_top_k_is_limited_before_the_shuffle(spark, small_dir):
     plan = jobs.top_products_by_revenue(spark, small_dir)._jdf.queryExecution() \
         .optimizedPlan().toString()

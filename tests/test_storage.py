@@ -88,6 +88,40 @@ def test_upsert_sets_aside_null_keys(spark, work_dir):
     assert _rows(mart.read_table(spark, work_dir, "kv")) == [(4, "y")]
 
 
+def test_upsert_keeps_null_key_rows_without_a_named_folder(spark, work_dir):
+    schema = StructType(KV.fields[:2])
+    for text in ("x", "y"):
+        batch = spark.createDataFrame([(None, text, 1), (4, text, 2)], KV)
+        assert mart.upsert(spark, work_dir, "kv", batch, keys=["k"], schema=schema) == 1
+    root = f"{work_dir}/kv_rejects"
+    kept = [versioned.read_version(spark, root, v).first().v for v in versioned.visible_versions(spark, root)]
+    assert kept == ["x", "y"]
+
+
+def test_upsert_builds_the_batch_once(spark, work_dir):
+    built = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            built.add(len(batch))
+            yield batch
+
+    schema = StructType(KV.fields[:2])
+    for _ in range(2):
+        batch = spark.createDataFrame([(1, "a", 1), (2, "b", 2)], KV).mapInPandas(count, KV)
+        mart.upsert(spark, work_dir, "kv", batch, keys=["k"], schema=schema, order_by="seq")
+    assert built.value == 4
+
+
+def test_upsert_after_a_full_refresh_keeps_rows_without_a_key(spark, work_dir):
+    schema = StructType(KV.fields[:2])
+    rows = spark.createDataFrame([(None, "a"), (None, "b"), (1, "c")], schema)
+    mart.full_refresh(spark, work_dir, "kv", rows, schema=schema)
+    mart.upsert(spark, work_dir, "kv", spark.createDataFrame([(1, "d")], schema), keys=["k"], schema=schema)
+    found = mart.read_table(spark, work_dir, "kv").collect()
+    assert sorted(r.v for r in found) == ["a", "b", "d"]
+
+
 def test_ordered_upsert_does_not_depend_on_arrival(spark, work_dir):
     late = spark.createDataFrame([(1, "new", 9)], KV)
     early = spark.createDataFrame([(1, "old", 3)], KV)

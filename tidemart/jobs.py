@@ -29,6 +29,11 @@ def _fact(spark: SparkSession, folder: str, with_line_id: bool = False) -> DataF
     return star.fact_from_tables(Tables(spark, folder), with_line_id)
 
 
+def _sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact without its employees, which spares reports a join with customers."""
+    return star.fact_from_tables(Tables(spark, folder), with_employee=False)
+
+
 # --- star schema ---------------------------------------------------------------
 
 def dim_source_system(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,17 +74,17 @@ def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_by_source_year(spark: SparkSession, folder: str) -> DataFrame:
     """Net sales and lines per source system and calendar year."""
-    return reports.sales_by_source_year(spark, _fact(spark, folder))
+    return reports.sales_by_source_year(spark, _sales(spark, folder))
 
 
 def sales_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
     """Net sales and lines per customer country and year."""
-    return reports.sales_by_country_year(_fact(spark, folder), dim_customers(spark, folder))
+    return reports.sales_by_country_year(_sales(spark, folder), dim_customers(spark, folder))
 
 
 def top_products_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The ten products with the greatest net sales in each source."""
-    return reports.top_products_by_revenue(_fact(spark, folder), dim_products(spark, folder))
+    return reports.top_products_by_revenue(_sales(spark, folder), dim_products(spark, folder))
 
 
 def sales_by_employee_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,17 +94,17 @@ def sales_by_employee_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_by_genre_year(spark: SparkSession, folder: str) -> DataFrame:
     """Media net sales and lines per genre and year."""
-    return reports.sales_by_genre_year(_fact(spark, folder), dim_products(spark, folder))
+    return reports.sales_by_genre_year(_sales(spark, folder), dim_products(spark, folder))
 
 
 def supplier_sales_year(spark: SparkSession, folder: str) -> DataFrame:
     """Trade net sales and lines per supplier and year."""
-    return reports.supplier_sales_year(_fact(spark, folder), dim_products(spark, folder))
+    return reports.supplier_sales_year(_sales(spark, folder), dim_products(spark, folder))
 
 
 def customer_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, lines and revenue per customer and month."""
-    return reports.customer_monthly_revenue(_fact(spark, folder))
+    return reports.customer_monthly_revenue(_sales(spark, folder))
 
 
 def cross_source_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +151,7 @@ def order_date_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_key_hash(spark: SparkSession, folder: str) -> DataFrame:
     """The fact's hash key per grain and how many grains share it."""
-    return checks.sales_key_hash(_fact(spark, folder))
+    return checks.sales_key_hash(_sales(spark, folder))
 
 
 def orphan_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,7 +163,7 @@ def orphan_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_collapse_report(spark: SparkSession, folder: str) -> DataFrame:
     """Fact lines a keyed merge would collapse, per source."""
-    return checks.fact_collapse_report(_fact(spark, folder))
+    return checks.fact_collapse_report(_sales(spark, folder))
 
 
 def dangling_references(spark: SparkSession, folder: str) -> DataFrame:
@@ -339,7 +344,7 @@ def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_sales_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of line amounts per source and year."""
-    return reports.approx_sales_quantiles(_fact(spark, folder))
+    return reports.approx_sales_quantiles(_sales(spark, folder))
 
 
 # --- archived layouts and analyses ---------------------------------------------

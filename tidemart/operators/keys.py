@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.session import ensure_checkpoint_dir, range_partitions
+from tidemart.session import ensure_checkpoint_dir
 
 
 def dense_keys(df: DataFrame, order: Sequence[str | Column], key_name: str = "key",
@@ -25,9 +25,8 @@ def dense_keys(df: DataFrame, order: Sequence[str | Column], key_name: str = "ke
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    parts = range_partitions(df, partitions)
     order = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (df.repartitionByRange(parts, *order)
+    ranged = (df.repartitionByRange(*([partitions] if partitions else []), *order)
               .sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id())

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.session import ensure_checkpoint_dir, range_partitions
+from tidemart.session import ensure_checkpoint_dir
 
 
 def _ranks_needed(n: int, probs: Sequence[float]) -> list[int]:
@@ -74,8 +74,7 @@ def exact_quantiles_of_tables(tables: Sequence[tuple[DataFrame, Sequence[str]]],
         values = values.unionByName(f)
     values = values.filter(F.col("v").isNotNull() & ~F.isnan("v"))
     counts = values.groupBy("cid", "v").agg(F.count(F.lit(1)).alias("w"))
-    parts = partitions or max(range_partitions(df) for df, _ in tables)
-    ranked = (counts.repartitionByRange(parts, "cid", "v")
+    ranked = (counts.repartitionByRange(*([partitions] if partitions else []), "cid", "v")
               .sortWithinPartitions("cid", "v")
               .checkpoint(eager=True))
 

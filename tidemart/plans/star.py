@@ -223,9 +223,8 @@ def build_dim_employees(media_employee: DataFrame, trade_employee: DataFrame) ->
 
 def media_products(track: DataFrame, genre: DataFrame) -> DataFrame:
     t = clean(track, "media_track")
-    # The genre list is a small fixed lookup, so it is broadcast.
-    g = F.broadcast(clean(genre, "media_genre").select(
-        F.col("GenreId").alias("_genre_id"), F.col("Name").alias("_genre_name")))
+    g = clean(genre, "media_genre").select(
+        F.col("GenreId").alias("_genre_id"), F.col("Name").alias("_genre_name"))
     joined = t.join(g, t["GenreId"] == g["_genre_id"], "left")
     return joined.select(
         prefixed_key(MEDIA.prefix, F.col("TrackId"), _dtype(t, "TrackId")).alias("product_id"),
@@ -262,25 +261,35 @@ def build_dim_products(track: DataFrame, genre: DataFrame, products: DataFrame,
 
 # --- fact --------------------------------------------------------------------
 
-def media_fact(invoice: DataFrame, invoice_line: DataFrame, customer: DataFrame,
+def distinct_lines(lines: DataFrame, order_id: str, line_id: str) -> DataFrame:
+    """Lines that name an order, without repeated copies.
+
+    Copies repeat the order id too, so one shuffle by order serves both this step
+    and the join to the order headers.
+    """
+    return (lines.filter(F.col(order_id).isNotNull()).repartition(order_id)
+            .dropDuplicates([order_id, line_id]))
+
+
+def media_fact(invoice: DataFrame, invoice_line: DataFrame, customer: DataFrame | None,
                with_line_id: bool = False) -> DataFrame:
     """Media invoice lines at line grain, joined to their invoice header.
 
-    Repeated copies are collapsed on their id (partial aggregation removes
-    copies before the shuffle), orphan lines drop at the inner join, and the
-    support rep comes from the invoice's customer.
+    Repeated copies are collapsed, orphan lines drop at the inner join, and the
+    support rep comes from the invoice's customer.  Without a customer table
+    the result has no ``employee_id``.
     """
-    # The rep lookup runs before the copies are collapsed, so rows without a
-    # customer bypass the join by a second pruned scan rather than a second
-    # shuffle; copies of an invoice give identical rows and collapse after.
-    reps = customer.select(F.col("CustomerId").alias("_cust_id"), "SupportRepId")
-    headers = left_join_on_key(
-        invoice.select("InvoiceId", "CustomerId", "InvoiceDate")
-        .filter(F.col("InvoiceId").isNotNull()),
-        reps, "CustomerId", "_cust_id").dropDuplicates(["InvoiceId"])
-    lines = (invoice_line.select("InvoiceLineId", "InvoiceId", "TrackId", "UnitPrice", "Quantity")
-             .filter(F.col("InvoiceId").isNotNull())
-             .dropDuplicates(["InvoiceLineId"]))
+    headers = (invoice.select("InvoiceId", "CustomerId", "InvoiceDate")
+               .filter(F.col("InvoiceId").isNotNull()))
+    if customer is not None:
+        # The rep lookup runs before the copies are collapsed, so rows without a
+        # customer bypass the join by a second pruned scan rather than a second
+        # shuffle; copies of an invoice give identical rows and collapse after.
+        reps = customer.select(F.col("CustomerId").alias("_cust_id"), "SupportRepId")
+        headers = left_join_on_key(headers, reps, "CustomerId", "_cust_id")
+    headers = headers.dropDuplicates(["InvoiceId"])
+    lines = distinct_lines(invoice_line.select("InvoiceLineId", "InvoiceId", "TrackId", "UnitPrice",
+                                               "Quantity"), "InvoiceId", "InvoiceLineId")
     joined = lines.join(headers, "InvoiceId", "inner")
     sid = F.lit(MEDIA.source_id)
     order_id = prefixed_key(MEDIA.prefix, F.col("InvoiceId"), _dtype(invoice, "InvoiceId"))
@@ -289,8 +298,6 @@ def media_fact(invoice: DataFrame, invoice_line: DataFrame, customer: DataFrame,
         hash_key(sid, order_id, product_id).alias("sales_key"),
         date_key(parse_date(F.col("InvoiceDate"), _dtype(invoice, "InvoiceDate"))).alias("date_key"),
         prefixed_key(MEDIA.prefix, F.col("CustomerId"), _dtype(invoice, "CustomerId")).alias("customer_id"),
-        prefixed_key(MEDIA.prefix, F.col("SupportRepId"), _dtype(customer, "SupportRepId"),
-                     sentinel=UNKNOWN).alias("employee_id"),
         product_id.alias("product_id"),
         sid.cast("int").alias("source_system_id"),
         order_id.alias("source_order_id"),
@@ -299,6 +306,9 @@ def media_fact(invoice: DataFrame, invoice_line: DataFrame, customer: DataFrame,
         F.lit(0.0).alias("discount"),
         (F.col("UnitPrice") * F.col("Quantity") * (F.lit(1.0) - F.lit(0.0))).alias("sales_amount"),
     ]
+    if customer is not None:
+        cols.insert(3, prefixed_key(MEDIA.prefix, F.col("SupportRepId"), _dtype(customer, "SupportRepId"),
+                                    sentinel=UNKNOWN).alias("employee_id"))
     if with_line_id:
         cols.insert(0, F.col("InvoiceLineId").alias("line_id"))
     return joined.select(*cols)
@@ -313,9 +323,7 @@ def trade_fact(orders: DataFrame, order_details: DataFrame, with_line_id: bool =
     detail_cols = ["LineId", "OrderID", "ProductID", "UnitPrice", "Quantity"]
     if discount_present:
         detail_cols.append("Discount")
-    lines = (order_details.select(*detail_cols)
-             .filter(F.col("OrderID").isNotNull())
-             .dropDuplicates(["LineId"]))
+    lines = distinct_lines(order_details.select(*detail_cols), "OrderID", "LineId")
     joined = lines.join(headers, "OrderID", "inner")
     sid = F.lit(TRADE.source_id)
     order_id = prefixed_key(TRADE.prefix, F.col("OrderID"), _dtype(orders, "OrderID"))
@@ -340,18 +348,22 @@ def trade_fact(orders: DataFrame, order_details: DataFrame, with_line_id: bool =
     return joined.select(*cols)
 
 
-def build_fact_orders(invoice: DataFrame, invoice_line: DataFrame, customer: DataFrame,
+def build_fact_orders(invoice: DataFrame, invoice_line: DataFrame, customer: DataFrame | None,
                       orders: DataFrame, order_details: DataFrame,
                       with_line_id: bool = False) -> DataFrame:
-    """The sales fact of both sources, one row per distinct line with a header."""
+    """The sales fact of both sources, one row per distinct line with a header.
+
+    Only ``employee_id`` needs the customers; without them the fact lacks it.
+    """
+    trade = trade_fact(orders, order_details, with_line_id)
     return media_fact(invoice, invoice_line, customer, with_line_id).unionByName(
-        trade_fact(orders, order_details, with_line_id))
+        trade if customer is not None else trade.drop("employee_id"))
 
 
-def fact_from_tables(tables, with_line_id: bool = False) -> DataFrame:
+def fact_from_tables(tables, with_line_id: bool = False, with_employee: bool = True) -> DataFrame:
     """``build_fact_orders`` over a mapping of raw table names to DataFrames."""
     return build_fact_orders(tables["media_invoice"], tables["media_invoice_line"],
-                             tables["media_customer"], tables["trade_orders"],
+                             tables["media_customer"] if with_employee else None, tables["trade_orders"],
                              tables["trade_order_details"], with_line_id)
 
 

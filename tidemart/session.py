@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -42,8 +43,9 @@ def build_session(master: str | None = None, app_name: str = "tidemart",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    When the session has none (a local test session), a fresh folder is created
-    and registered as the checkpoint directory.
+    A session on one machine may leave it unset: a fresh temporary folder then
+    becomes its checkpoint directory.  On a cluster that is an error, since
+    executors could not see each other's files.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -53,6 +55,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="tidemart-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
@@ -68,13 +72,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
     if not spark.sparkContext.getCheckpointDir():
         shared_dir(spark)
-
-
-def range_partitions(df, requested: int | None = None) -> int:
-    """Partitions for a range repartition of ``df``: as many as the input has
-    (which grows with the data for file scans), at most the session's shuffle
-    partitions, unless a number is requested."""
-    if requested:
-        return requested
-    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(cap, df.rdd.getNumPartitions()))

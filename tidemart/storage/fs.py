@@ -56,6 +56,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder.  Only for folders that the caller made itself in this run."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (used for schema markers)."""
     fs, hpath = _fs_and_path(spark, path)

@@ -7,9 +7,8 @@ sorted by key within files.  Readers take the newest complete version, so a
 stopped load is invisible and reloading the same batch gives the same table.
 One writer per table at a time.
 
-At scale the merge is one shuffle of the stored table and the batch on the
-key: an anti-join keeps stored rows whose key the batch lacks.  The batch is
-first reduced to one row per key with a partial aggregation.
+A batch is built once, into a staging folder that the merge removes again.  The
+merge itself is one aggregation over the stored rows and the batch.
 """
 
 from __future__ import annotations
@@ -22,7 +21,8 @@ from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, Stri
                                StructField, StructType)
 
 from tidemart.operators.dedup import keep_last
-from tidemart.storage import versioned
+from tidemart.session import fresh_dir
+from tidemart.storage import fs, versioned
 
 
 def _schema(*fields: tuple[str, object]) -> StructType:
@@ -111,8 +111,9 @@ def upsert(spark: SparkSession, mart_root: str, table: str, batch: DataFrame,
     Within the batch one row per key survives: the greatest ``order_by``
     value, or, without an order, the greatest row (a deterministic choice for
     batches whose keys are unique anyway).  Batch rows with a NULL key field
-    are not merged; they are written to ``rejects_root`` when given, and the
-    function returns their number.
+    are not merged: they are added to ``rejects_root``, by default a folder
+    beside the table, and the function returns their number.  A load that is
+    stopped and run again adds them again.
 
     Mart tables store the ordering column beside the contract columns, so batch loads
     and streams can share a table.  With ``keep_order`` a stored row wins over a batch
@@ -128,28 +129,28 @@ def upsert(spark: SparkSession, mart_root: str, table: str, batch: DataFrame,
             StructField(order_by, batch.schema[order_by].dataType, True)])
     root = table_root(mart_root, table)
     stored = versioned.read_current(spark, root)
+    staging = fresh_dir(spark, "batch")
+    batch.write.parquet(staging)
+    batch = spark.read.schema(batch.schema).parquet(staging)
 
     bad = null_key_rows(batch, keys)
-    rejects = 0
-    if rejects_root is not None:
-        versioned.write_version(batch.filter(bad), rejects_root)
-        rejects = versioned.read_current(spark, rejects_root).count()
+    rejects = batch.filter(bad).count()
+    if rejects:
+        versioned.write_version(batch.filter(bad), rejects_root or f"{root}_rejects", append=True)
     columns = stored_schema.fieldNames()
     carried = columns + ([order_by] if order_by and order_by not in columns else [])
     order = F.col(order_by) if order_by else F.struct(*[F.col(c) for c in columns])
     fresh = keep_last(batch.filter(~bad).select(*carried), keys, order)
-    typed = conform(fresh, stored_schema)
-    if stored is None:
-        # A new table: its first version is the typed batch itself.
-        versioned.write_version(typed, root, sort_by=keys)
-        return rejects
-    if keep_order:
+    merged = conform(fresh, stored_schema)
+    if stored is not None:
+        both = stored.withColumn("_new", F.lit(False)).unionByName(
+            merged.withColumn("_new", F.lit(True)), allowMissingColumns=True)
         # A struct is never NULL, so rows without an order still count as least.
-        merged = keep_last(stored.unionByName(typed, allowMissingColumns=True), keys, F.struct(order_by))
-    else:
-        kept = stored.join(typed.select(*keys), keys, "left_anti").select(*stored.columns)
-        merged = kept.unionByName(typed, allowMissingColumns=True)
+        latest = F.struct(order_by, "_new") if keep_order else F.col("_new")
+        # A full refresh may have stored rows without a key; they stay as they are.
+        merged = keep_last(both, keys, latest).unionByName(both.filter(null_key_rows(both, keys))).drop("_new")
     versioned.write_version(merged, root, sort_by=keys)
+    fs.remove(spark, staging)
     return rejects
 
 
