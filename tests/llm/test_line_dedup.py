@@ -11,22 +11,22 @@ from tidemart.llm.line_dedup import remove_repeated_lines
 
 def brute_force(rows, min_words):
     places = defaultdict(list)
-    split = {(float("inf") if i is None else i, t or ""): (t or "").split("\n") for i, t in rows}
+    split = {(float("inf") if i is None else i, t or ""): [x for x in (t or "").split("\n") if x.split()] for i, t in rows}
     steps = [2**k for k in range(12) if k == 0 or 2 ** (k - 1) < min_words]
     for (i, _), lines in split.items():
         for n in steps:
             for p in range(len(lines) - n + 1):
-                if all(x.split() for x in lines[p:p + n]):
-                    places[tuple(lines[p:p + n])].append((i, p))
+                places[tuple(lines[p:p + n])].append((i, p))
     out = []
     for doc, text in rows:
         i = float("inf") if doc is None else doc
         lines, gone = (text or "").split("\n"), set()
+        full = [p for p, x in enumerate(lines) if x.split()]
         for n in steps:
-            for p in range(len(lines) - n + 1):
-                run = tuple(lines[p:p + n])
-                if run in places and min(places[run]) < (i, p) and sum(len(x.split()) for x in run) >= min_words:
-                    gone.update(range(p, p + n))
+            for p in range(len(full) - n + 1):
+                run = tuple(lines[q] for q in full[p:p + n])
+                if min(places[run]) < (i, p) and sum(len(x.split()) for x in run) >= min_words:
+                    gone.update(full[p:p + n])
         out.append((doc, len(lines), len(gone), "\n".join(x for p, x in enumerate(lines) if p not in gone)))
     return sorted(out, key=str)
 
@@ -47,3 +47,11 @@ def test_matches_brute_force(documents):
         got = sorted(map(tuple, remove_repeated_lines(table, min_words).collect()), key=str)
         assert got == brute_force(rows, min_words)
     assert remove_repeated_lines(table.limit(0)).count() == 0
+
+
+def test_blank_lines_do_not_interrupt_a_run(documents):
+    passage = [prose(i, 8) for i in range(4)]
+    rows = [(1, "\n".join(passage)), (2, "\n\n".join([prose(9, 5), *passage, "the end"]))]
+    got = {r.doc_id: r for r in remove_repeated_lines(documents(rows)).collect()}
+    assert got[1].text == rows[0][1]
+    assert got[2].n_removed == 4 and got[2].text.split() == [*prose(9, 5).split(), "the", "end"]

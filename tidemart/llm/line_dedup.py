@@ -9,7 +9,7 @@ rank is needed for prefixes so long that any run of them is long enough to remov
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart.llm.expressions import let, words_of
@@ -21,8 +21,8 @@ LAST = 2**63 - 1               # stands for a missing id
 def repeated_lines(lines: DataFrame, min_words: int) -> DataFrame:
     """``key`` and ``gone`` (positions of lines to remove) of documents with later copies.
 
-    ``lines`` has ``key`` (document), ``id`` (its place in the corpus), ``pos``, ``rank``
-    (the line's id) and ``words``.  A run is removed if its lines, or the 2, 4, 8 ... of them
+    ``lines`` has ``key`` (document), ``id`` (its place in the corpus), ``pos`` (counting lines
+    with a word only), ``rank`` (the line's id) and ``words``.  A run is removed if its lines, or the 2, 4, 8 ... of them
     that start anywhere in it, have at least ``min_words`` words together.
     """
     here, gone, step = F.struct("id", "pos"), None, 1
@@ -43,14 +43,26 @@ def repeated_lines(lines: DataFrame, min_words: int) -> DataFrame:
         step *= 2
 
 
+def has_word(line: Column) -> Column:
+    return line.rlike(r"[^\x20\x09-\x0D]")
+
+
+def lines_without(lines: Column, gone: Column) -> Column:
+    """The lines other than those whose places among the lines with a word are ``gone``."""
+    places = F.sequence(F.lit(0), F.size(lines) - 1)
+    full = F.filter(places, lambda i: has_word(F.get(lines, i)))
+    left = let(full, lambda full: F.array_except(places, F.transform(gone, lambda g: F.get(full, g))))
+    return F.transform(left, lambda i: F.get(lines, i))
+
+
 def remove_repeated_lines(docs: DataFrame, min_words: int = 20, id_column: str = "doc_id",
                           text_column: str = "text", order_column: str | None = None) -> DataFrame:
     """Delete every run of lines that starts earlier in the corpus, by id and line number.
 
     Runs of at least ``min_words`` words count; the earliest copy stays, also within one
-    document.  Lines without a word are never compared.  Returns one row per input row: the
-    id column, ``n_lines``, ``n_removed`` and ``text`` (the other lines).  A null text counts
-    as empty.  A null id counts as the last; rows with the same id and text are judged alike.
+    document.  Lines without a word stay and do not interrupt a run.  Returns one row per
+    input row: the id column, ``n_lines``, ``n_removed`` and ``text`` (the other lines).  A
+    null text counts as empty.  A null id counts as the last; rows with the same id and text are judged alike.
     Other input columns are left out.  If another column puts documents in order,
     ``order_column`` names it, and the id may be of any type.
     """
@@ -58,12 +70,12 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 20, id_column: str =
     body = F.coalesce(F.col(text_column), F.lit(""))
     docs = docs.select(F.xxhash64(id_column, text_column).alias("key"), F.col(id_column).alias("own_id"),
                        F.coalesce(F.col(order_column or id_column).cast("long"), F.lit(LAST)).alias("id"), body.alias("text"))
-    lines = (docs.select("key", "id", F.posexplode(F.split("text", "\n", -1)).alias("pos", "line"))
+    lines = (docs.select("key", "id", F.posexplode(F.filter(F.split("text", "\n", -1), has_word)).alias("pos", "line"))
              .select("key", "id", "pos", F.xxhash64("line").alias("rank"), F.size(words_of(F.col("line"))).alias("words"))
-             .where("words > 0").distinct())
+             .distinct())
     gone = repeated_lines(lines, min_words)
-    kept = let(F.split("text", "\n", -1), lambda lines: F.when(F.col("gone").isNull(), lines).otherwise(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone")), lambda i: F.get(lines, i))))
+    kept = let(F.split("text", "\n", -1), lambda lines: F.when(F.col("gone").isNull(), lines).otherwise(
+        lines_without(lines, F.col("gone"))))
     return (docs.join(gone, "key", "left")
             .select(F.col("own_id").alias(id_column), F.size(F.split("text", "\n", -1)).cast("long").alias("n_lines"),
                     F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"),
