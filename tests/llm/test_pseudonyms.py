@@ -44,6 +44,25 @@ def test_values_change_within_their_format(documents):
     assert all(int(x) < 256 for x in got[59].text.split("\n")[0].split("."))
 
 
+def test_numbers_beside_other_numbers_change(documents):
+    # All values are invented for the test.
+    card, phone = "4111 1111 1111 1111", "555-123-4567"
+    rows = [f"{card} 12/27", f"{card} 123", f"{card} 12/27 123", f"{card} 12 27", f"{card} 2027", f"{card}-123",
+            f"12 {card}", f"1234 {card}", f"{card} {card} 99", f"{card} 01.03.2027", "3782 822463 10005 1234",
+            "4111111111111111 123", f"{phone} 2021", f"2021 {phone}", f"{phone} {phone}", f"{phone} 2021 {card} 12"]
+    table = documents([*enumerate(rows), (99, card), (98, phone)])
+    got = {r.doc_id: r for r in pseudonymize(table, "key").collect()}
+    new_card, new_phone = got[99].text, got[98].text
+    assert card != new_card and phone != new_phone
+    for i, text in enumerate(rows):
+        if i not in (9, 10, 11):
+            assert got[i].text == text.replace(card, new_card).replace(phone, new_phone)
+            assert got[i].n_replaced == text.count(card) + text.count(phone)
+    assert got[9].text.startswith(new_card) and got[9].n_replaced == 2
+    assert got[10].text[:17] != rows[10][:17] and got[10].text.endswith(" 1234") and luhn(re.sub(r"\D", "", got[10].text[:17]))
+    assert got[11].text == new_card.replace(" ", "") + " 123"
+
+
 def test_other_text_stays(documents):
     rows = [(1, None), (None, ""), (2, "12 of 1234567890123456 in 2020-13-45, v1.2.3, 300.1.2.3 a@b 1,000,000")]
     got = pseudonymize(documents(rows), "key").collect()

@@ -27,7 +27,11 @@ DATE = r"(?:(?:19|20)\d\d-\d\d-\d\d|\d\d[./]\d\d[./](?:19|20)\d\d)(?!\d)"
 SOCIAL = r"\d{3}-\d\d-\d{4}(?![\d-])"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3,4}[ .-]\d{3,4}(?![\d-])"
 CARD = r"\d(?:[ -]?\d){12,18}(?![\d-])"
-PERSONAL = rf"(?:{EMAIL}|(?<![\w.+-])(?:{ADDRESS}|{DATE}|{SOCIAL}|{CARD}|{PHONE})|\+\d{{7,15}}(?!\d))"
+START = r"(?<![\w.+-])"
+#: Numbers in a row, in which a card number may stand beside a date, a code or a year.
+NUMBERS = START + r"\d(?:[ -]?\d){12,}+"
+#: A card number among other numbers: an issuer's first digits, and no group of one or two digits.
+INNER_CARD = r"(?<!\d)(?=[3-6]\d{3}|2[2-7]\d\d)(?=(\d(?:(?:[ -](?=\d{3}))?\d){%d}(?!\d)))"
 
 
 def shuffled(low: Column, high: Column, lows: Column, highs: Column, key: str, use: str) -> Column:
@@ -90,6 +94,26 @@ def check_digit(digits: Column) -> Column:
     return ((10 - total % 10) % 10).cast("string")
 
 
+def is_card(number: Column) -> Column:
+    """Whether the digits of a number pass the Luhn check."""
+    digits = F.regexp_replace(number, r"\D", "")
+    return check_digit(F.substring(digits, F.lit(1), F.char_length(digits) - 1)) == F.substring(digits, -1, 1)
+
+
+def personal(text: Column) -> Column:
+    """A pattern of the personal data in a text.  A pattern cannot tell card numbers from other
+    digits beside them, so it names those that pass their check."""
+    def valid(numbers: Column) -> Column:
+        inner = [F.regexp_extract_all(numbers, F.lit(INNER_CARD % (n - 1)), F.lit(1)) for n in range(19, 12, -1)]
+        return F.array_distinct(F.filter(F.concat(F.regexp_extract_all(numbers, F.lit(START + CARD), F.lit(0)), *inner), is_card))
+
+    first, last = rf"{EMAIL}|{START}(?:{ADDRESS}|{DATE}|{SOCIAL})|", rf"{START}{PHONE}|\+\d{{7,15}}(?!\d)"
+    cards = let(F.array_join(F.regexp_extract_all(text, F.lit(NUMBERS), F.lit(0)), "\n"), lambda numbers: F.when(
+        numbers != "", valid(numbers)).otherwise(F.array().cast("array<string>")))
+    return let(cards, lambda cards: F.when(F.size(cards) == 0, F.lit(first + last)).otherwise(F.concat(
+        F.lit(first + rf"(?:{START}|(?<=\d-))(?=\d)(?:"), F.array_join(cards, "|"), F.lit(r")(?!\d|-(?!\d))|" + last))))
+
+
 def pseudonym(found: Column, key: str) -> Column:
     """The replacement of one match; what fails its check as a number or date stays."""
     digits = F.regexp_replace(found, r"\D", "")
@@ -130,7 +154,7 @@ def pseudonym(found: Column, key: str) -> Column:
     return (F.when(F.contains(found, F.lit("@")), email)
             .when(found.rlike(f"^{ADDRESS}$"), address)
             .when(found.rlike(f"^{DATE}$"), F.coalesce(moved, found))
-            .when(found.rlike(f"^{CARD}$") & (check_digit(payload) == F.substring(digits, -1, 1)), card)
+            .when(found.rlike(f"^{CARD}$") & is_card(found), card)
             .when(found.rlike(f"^({SOCIAL}|{PHONE}|\\+\\d+)$"), phone).otherwise(found))
 
 
@@ -142,10 +166,11 @@ def pseudonymize(docs: DataFrame, key: str, id_column: str = "doc_id", text_colu
     counts as empty; ids may be null or repeated; other input columns are left out.
     """
     body = F.coalesce(F.col(text_column), F.lit(""))
-    found = F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0))
+    found = F.regexp_extract_all("text", "pattern", F.lit(0))
     changed = F.transform("found", lambda m: pseudonym(m, key))
-    parts = F.zip_with(F.split("text", PERSONAL, -1), "changed", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
-    return (docs.select(F.col(id_column), body.alias("text")).withColumn("found", found).withColumn("changed", changed)
+    parts = F.zip_with(F.split("text", F.col("pattern"), -1), "changed", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
+    return (docs.select(F.col(id_column), body.alias("text")).withColumn("pattern", personal(F.col("text")))
+            .withColumn("found", found).withColumn("changed", changed)
             .select(id_column, F.size(F.filter(F.arrays_zip("found", "changed"), lambda p: p["found"] != p["changed"]))
                     .cast("long").alias("n_replaced"),
                     F.when(F.size("found") == 0, F.col("text")).otherwise(F.array_join(parts, "")).alias("text")))
