@@ -43,10 +43,21 @@ def remove_copied_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
-    groups = simhash_groups(docs, shingle=3, distance=3)
-    later = groups.where("NOT doc_id <=> component_id").select(F.col("doc_id").alias("later")).distinct()
-    return docs.join(later, F.col("doc_id").eqNullSafe(F.col("later")), "left_anti")
+    """Keep the document with the least id of each group of near duplicates.
+
+    Ids may be null, which counts as the last, or repeated: of such rows one stays too.
+    """
+    # Stored, so that every step finds the same row under a number.
+    target = f"{fresh_dir(spark, 'numbered')}/rows"
+    docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("place")).write.parquet(target)
+    rows = spark.read.parquet(target)
+    groups = simhash_groups(rows.select("place", "row.text"), shingle=3, distance=3, id_column="place")
+    members = groups.join(rows.select("place", "row.doc_id"), "place")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "place")
+    first = (members.groupBy("component_id").agg(F.min(order)["place"].alias("first"), F.count("*").alias("n"))
+             .where("n > 1"))
+    later = members.join(first, "component_id").where("place <> first").select("place")
+    return rows.join(later, "place", "left_anti").select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -44,3 +44,17 @@ def test_stages_keep_the_columns(spark, documents):
         assert found.dtypes == docs.dtypes
         assert found.where("doc_id = 1").first().text == page(1, 2)
         assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark, documents):
+    def near(seed):                             # other text, but the same words
+        return texts[seed].upper()
+
+    texts = {seed: page(seed, seed + 1) for seed in range(100, 800, 100)}
+    rows = [(1, texts[100]), (None, near(100)), (None, texts[200]),        # a null id near another document
+            (2, texts[300]), (3, near(300)), (3, texts[400]),              # a repeated id, one of its texts a near copy
+            (4, texts[500]), (4, texts[500]), (None, texts[600]), (None, texts[600]),
+            (None, texts[700]), (5, near(700))]
+    found = corpus_pipeline.keep_one_of_near_duplicates(spark, documents(rows), "")
+    want = [rows[i] for i in (0, 2, 3, 5, 6, 8, 11)]
+    assert sorted(((r.doc_id, r.text) for r in found.collect()), key=str) == sorted(want, key=str)
