@@ -43,3 +43,11 @@ def test_lines_are_removed_before_documents(documents):
     assert [got[i].kept for i in (1, 2, 3)] == [True, True, False]
     assert got[1].text == rows[0][1]
     assert got[2].text == "\n".join([*good, ""])
+
+
+def test_long_clean_lines_stay(documents):
+    start, end = prose(1, 60), prose(2, 60)
+    rows = [(i, f"{start} {middle} {end}.") for i, middle in enumerate((
+        "**bold** and **strong**", "what?! no!! really?? yes!!", "their privacy policy", "all rights reserved"))]
+    got = {r.doc_id: r for r in check_quality(documents(rows)).collect()}
+    assert [(got[i].kept, got[i].text) for i, _ in rows] == [(True, text) for _, text in rows]

@@ -15,15 +15,20 @@ SEPARATOR, ITEM = r"[|•»›→]", 40
 #: Phrases of notices that sites repeat on every page.
 BOILERPLATE = (r"(?i)\b(all rights reserved|terms of (use|service)|privacy policy|cookie (policy|settings)|"
                r"(uses|accept) cookies|enable javascript|lorem ipsum|subscribe to our|sign up for our)\b")
-#: Clusters of marks, as after single words of shouted or scraped text.
-MARKS = r"[!?#*$%&]{2,}"
+#: The longest usual notice that holds one of these phrases, in characters.
+NOTICE = 120
+#: Clusters of marks right after a word, as in shouted or scraped text.
+MARKS = r"[!?#*$%&](?<=[^\s!?#*$%&].)[!?#*$%&]+"
 
 
 def good_line(line: Column) -> Column:
     """Whether a line reads as prose.  Every test takes time in proportion to the line."""
     items = F.regexp_count(line, F.lit(SEPARATOR))
     menu = (items >= 3) & (F.char_length(line) <= ITEM * (items + 1))
-    return (line.rlike(SENTENCE_END) & ~menu & (F.regexp_count(line, F.lit(MARKS)) < 3) & ~line.rlike(BOILERPLATE))
+    notice = line.rlike(BOILERPLATE) & (F.char_length(line) <= NOTICE * F.regexp_count(line, F.lit(BOILERPLATE)))
+    marks = F.regexp_count(line, F.lit(MARKS))
+    shouted = (marks >= 3) & (2 * marks >= F.size(words_of(line)))
+    return line.rlike(SENTENCE_END) & ~menu & ~shouted & ~notice
 
 
 def repeated_words(words: Column) -> Column:
@@ -50,8 +55,8 @@ def check_quality(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.
                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Clean every text line by line and judge the document by what it loses.
 
-    A line is removed if it does not end like a sentence, is a menu or link list, holds a
-    site notice or marks single words.  A document is kept unless it has fewer than
+    A line is removed if it does not end like a sentence, is a menu or link list, is a site
+    notice or marks half of its words.  Long lines that mention a notice or hold a few marks stay.  A document is kept unless it has fewer than
     ``min_words`` words, more than ``max_repeated`` of its words lie in repeated three-word
     windows, or more than ``max_lost`` of its characters lie in removed lines.
 
