@@ -44,6 +44,7 @@ def test_round_trip(documents, tokenizer, monkeypatch):
     draw = random.Random(1)
     docs = [(i, prose(i, draw.choice([1, 20, 300, 2000]))) for i in range(60)]
     docs += [(70, None), (None, "It's a 'TEST', naïve été x\x1cy 12.5 ΣΑΣ \x85 İ"), (72, "\n"), (73, "a" * 5000)]
+    docs += [(74, "see <|endoftext|> here"), (75, "a<|startoftext|>b " + prose(5, 300)), (76, "<|ENDOFTEXT|> <|endoftext |>")]
     for pool in (4096, 5):
         monkeypatch.setattr(packing, "POOL", pool)
         table = documents(docs).withColumnRenamed("source", "start").coalesce(2)

@@ -45,7 +45,7 @@ class WordTokens(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model, self.pieces = self.tokenizer.model, {}
         self.bytes = ByteLevel(add_prefix_space=False, use_regex=False)
         self.split, self.lower = self.own_split(json.loads(Path(path).read_text("utf-8")))
@@ -81,6 +81,10 @@ class WordTokens(dict):
         return found
 
     def encode(self, text: bytes) -> bytes:
+        lower = text.lower()
+        if any(token in lower for token in self.added):     # these may stand within words or reach beyond them
+            ids = self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids
+            return np.array(ids, "<u4").tobytes()
         return b"".join(map(self.__getitem__, text.split()))
 
 
