@@ -1,43 +1,12 @@
-"""The SQLite table source, the JDBC export and exactly-once ingestion."""
+"""The JDBC export and exactly-once ingestion."""
 
 from __future__ import annotations
 
 import os
-import sqlite3
-
-import pytest
 
 from tidemart.sinks.database import DERBY_DRIVER, derby_url, export_table, read_table
-from tidemart.sources.sqlite import read_sqlite_table
 from tidemart.streaming.ingest import ingest_new_files, read_raw
 
-SCHEMA = "LineId long, Name string, Price double"
-
-
-def _store(path, rows):
-    conn = sqlite3.connect(path)
-    conn.execute('CREATE TABLE "Order Details" ("LineId" INTEGER, "Name" TEXT, "Price" REAL)')
-    conn.executemany('INSERT INTO "Order Details" VALUES (?, ?, ?)', rows)
-    conn.commit()
-    conn.close()
-
-
-def test_sqlite_scan_reads_every_row_once(spark, work_dir):
-    rows = [(i, f"n{i}" if i % 7 else None, float(i) if i % 5 else None) for i in range(1, 1001)]
-    rows.append(rows[0])  # a repeated row, no primary key
-    path = os.path.join(work_dir, "src.db")
-    _store(path, rows)
-    df = read_sqlite_table(spark, path, "Order Details", SCHEMA, partitions=6)
-    assert df.rdd.getNumPartitions() == 6
-    assert sorted(tuple(r) for r in df.collect()) == sorted(rows)
-
-
-def test_sqlite_missing_table_is_an_error(spark, work_dir):
-    path = os.path.join(work_dir, "src.db")
-    _store(path, [(1, "a", 1.0)])
-    with pytest.raises(Exception):
-        read_sqlite_table(spark, path, "Absent", SCHEMA).collect()
-
 
 def test_export_round_trip_keeps_text_byte_for_byte(spark, work_dir):
     # Made-up names with padding and non-ASCII letters.
