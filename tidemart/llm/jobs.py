@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemart.llm.byte_repeats import remove_repeated_bytes
 from tidemart.llm.embedding_dedup import embedding_groups
+from tidemart.llm.languages import identify_languages
 from tidemart.llm.line_dedup import remove_repeated_lines
 from tidemart.llm.packing import pack_documents
 from tidemart.llm.piece_encoding import decode_pieces, encode_pieces
@@ -86,3 +87,12 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprints over three-word shingles, and groups within three bits."""
     return simhash_groups(documents(spark, folder), shingle=3, distance=3)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's languages, learned from two thirds of the documents; the others are
+    held out, to measure accuracy on them."""
+    docs = documents(spark, folder)
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    return identify_languages(docs, docs.where(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
