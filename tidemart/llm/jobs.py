@@ -17,6 +17,7 @@ from tidemart.llm.pseudonyms import pseudonymize
 from tidemart.llm.quality_rules import check_quality
 from tidemart.llm.secrets import find_secrets
 from tidemart.llm.simhash import simhash_groups
+from tidemart.llm.token_alignment import align_tokens
 from tidemart.llm.word_repeats import remove_repeated_words
 
 
@@ -96,3 +97,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
     return identify_languages(docs, docs.where(~held_out)).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level tokenizer and a SentencePiece model cut every document."""
+    alignment, _ = align_tokens(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"),
+                                tokenizer_file("piece_bpe_32k.model"))
+    return alignment
