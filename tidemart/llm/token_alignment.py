@@ -14,9 +14,10 @@ shuffled for that, however common the pair is.
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 from collections.abc import Iterator
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -24,11 +25,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from tidemart.session import ensure_checkpoint_dir
 
+# How byte-level tokenizers of this kind split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_CHARS = 2_000_000        # of text aligned together, about
+STRETCH = 512                  # longer documents are walked in stretches of about so many tokens
+TRIED = 32                     # tokens among which a stretch may start
 IDS = 1 << 32                  # a pair of ids is one number: first id * IDS + second id
 
 
@@ -54,14 +59,22 @@ def byte_characters() -> dict[str, int]:
 
 
 @lru_cache(maxsize=1)
-def load_tokenizers(byte_level: str, pieces: str) -> tuple[Tokenizer, TokenTable, SentencePieceProcessor, TokenTable]:
-    """Both tokenizers and their tables, loaded once per Python worker."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"       # Spark runs one task per core already
-    first = Tokenizer.from_file(byte_level)
-    first.encode_special_tokens = True
-    shown = byte_characters()
-    names = [first.id_to_token(i) or "" for i in range(first.get_vocab_size())]
-    spelled = [bytes(shown[c] for c in name) if all(c in shown for c in name) else name.encode() for name in names]
+def load_tokenizers(byte_level: str, pieces: str) -> tuple[Encoding, TokenTable, SentencePieceProcessor, TokenTable]:
+    """Both tokenizers and their tables, loaded once per Python worker.
+
+    If the byte-level tokenizer merges tokens in the order of their ids, those ids are all
+    that the faster encoder needs.
+    """
+    model = json.loads(Path(byte_level).read_text("utf-8"))["model"]
+    shown, vocabulary = byte_characters(), model["vocab"]
+    merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError(f"{byte_level} does not merge tokens in the order of their ids")
+    spelled = [b""] * (max(vocabulary.values()) + 1)
+    for name, i in vocabulary.items():
+        spelled[i] = bytes(shown[c] for c in name) if all(c in shown for c in name) else name.encode()
+    known = {*merged, *(vocabulary[c] for c in shown)}
+    first = Encoding("byte level", pat_str=SPLIT, mergeable_ranks={spelled[i]: i for i in known}, special_tokens={})
     second = SentencePieceProcessor(model_file=pieces)
     parts = [bytes([int(second.id_to_piece(i)[3:5], 16)]) if second.is_byte(i)
              else second.id_to_piece(i).replace("\u2581", " ").encode() for i in range(second.get_piece_size())]
@@ -72,11 +85,19 @@ def cut_groups(first_ends: np.ndarray, second_ends: np.ndarray, first_starts: np
                second_starts: np.ndarray) -> np.ndarray:
     """Walk through all documents in step and cut where tokens of both kinds end.
 
+    Long documents are walked in stretches that start at such cuts, so none of them keeps the
+    walk going when all others are finished.
     Ends are byte offsets in the joined texts; starts are each document's first tokens, and
     the end of the last document's.  Returns the groups in order, as four rows: start and
     stop among the first tokenizer's tokens, start and stop among the second's.
     """
     # Rows: place in both sequences, start of the open group in both, end of the document.
+    tried = np.arange(STRETCH, max(len(first_ends) - TRIED, STRETCH), STRETCH)[:, None] + np.arange(TRIED)
+    found = np.searchsorted(second_ends, first_ends[tried])
+    both = second_ends[found] == first_ends[tried]
+    row, at = np.flatnonzero(both.any(axis=1)), both.argmax(axis=1)
+    first_starts, chosen = np.unique(np.append(first_starts, tried[row, at[row]] + 1), return_index=True)
+    second_starts = np.append(second_starts, found[row, at[row]] + 1)[chosen]
     state = np.stack([first_starts[:-1], second_starts[:-1], first_starts[:-1], second_starts[:-1], first_starts[1:]])
     state = state[:, state[0] < state[4]]
     groups = [np.zeros((4, 0), np.int64)]
@@ -92,7 +113,9 @@ def cut_groups(first_ends: np.ndarray, second_ends: np.ndarray, first_starts: np
             if not going.all():
                 state = state[:, going]
     groups = np.concatenate(groups, axis=1)
-    return groups[:, np.argsort(groups[0])]
+    order = np.full(len(first_ends), -1)
+    order[groups[0]] = np.arange(groups.shape[1])
+    return groups[:, order[order >= 0]]
 
 
 def ids_in_groups(ids: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -153,9 +176,8 @@ def align_block(docs: list, texts: list[str], files: tuple[str, str], with_group
     tokenizer, first_table, pieces, second_table = load_tokenizers(*files)
     first, second = [], []
     spaced = [" " + text if text else "" for text in texts]
-    for text, a, b in zip(spaced, tokenizer.encode_batch_fast(spaced, add_special_tokens=False),
-                          pieces.encode(texts, num_threads=1), strict=True):
-        a, b, spelled = np.array(a.ids, np.int64), np.array(b, np.int64), text.encode()
+    for text, b in zip(spaced, pieces.encode(texts, num_threads=1), strict=True):
+        a, b, spelled = np.array(tokenizer.encode_ordinary(text), np.int64), np.array(b, np.int64), text.encode()
         same = bool(text) and first_table.spells(a, spelled) and second_table.spells(b, spelled)
         first.append(a if same else a[:0])
         second.append(b if same else b[:0])
@@ -167,10 +189,10 @@ def align_block(docs: list, texts: list[str], files: tuple[str, str], with_group
     pairs, group, times = link_ids(first, second, groups)
     pair, place = np.unique(pairs, return_inverse=True)
     by_document = owner[group] * len(pair) + place
-    order = np.argsort(by_document)
-    new = np.flatnonzero(np.diff(by_document[order], prepend=-1))
-    links = np.add.reduceat(times[order], new) if len(new) else times
-    place, owner_of_pair = place[order][new], owner[group][order][new]
+    found, links = np.unique(by_document, return_counts=True)
+    several = times > 1
+    np.add.at(links, np.searchsorted(found, by_document[several]), times[several] - 1)
+    owner_of_pair, place = np.divmod(found, max(len(pair), 1))
     written = write_groups(first, second, groups, (first_table, second_table), first_starts + second_starts)
 
     def per_document(owners: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
