@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pathlib
+
 import pytest
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tidemart.storage import mart, snapshots, versioned
+from tidemart.storage import mart, parts, snapshots, versioned
 
 SCHEMA = "id long, v string"
 
@@ -93,9 +95,66 @@ def test_upsert_keeps_null_key_rows_without_a_named_folder(spark, work_dir):
     for text in ("x", "y"):
         batch = spark.createDataFrame([(None, text, 1), (4, text, 2)], KV)
         assert mart.upsert(spark, work_dir, "kv", batch, keys=["k"], schema=schema) == 1
-    root = f"{work_dir}/kv_rejects"
-    kept = [versioned.read_version(spark, root, v).first().v for v in versioned.visible_versions(spark, root)]
-    assert kept == ["x", "y"]
+    assert sorted(r.v for r in mart.read_rejects(spark, f"{work_dir}/kv_rejects").collect()) == ["x", "y"]
+
+
+def test_a_load_tried_again_replaces_its_rejects(spark, work_dir):
+    schema = StructType(KV.fields[:2])
+    for load in ("monday", "monday", "tuesday"):
+        mart.upsert(spark, work_dir, "kv", spark.createDataFrame([(None, load, 1), (4, "y", 2)], KV), keys=["k"],
+                    schema=schema, load_id=load)
+    found = mart.read_rejects(spark, f"{work_dir}/kv_rejects").collect()
+    assert sorted((r.load_id, r.v) for r in found) == [("monday", "monday"), ("tuesday", "tuesday")]
+
+
+FACT = mart.MART_TABLES["fact_orders"][0]
+
+
+def _lines(spark, *rows):
+    """Fact rows from (source, order id, product, quantity, line id)."""
+    blank = {f.name: None for f in FACT.fields}
+    return spark.createDataFrame(
+        [tuple((blank | {"source_system_id": s, "source_order_id": o, "product_id": p, "quantity": q}).values()) + (n,)
+         for s, o, p, q, n in rows], StructType([*FACT.fields, StructField("line_id", LongType())]))
+
+
+def _files(root):
+    return {str(p.relative_to(root)): p.stat().st_mtime_ns for p in pathlib.Path(root).rglob("*") if p.is_file()}
+
+
+def test_a_merge_leaves_files_of_other_parts_alone(spark, work_dir):
+    stored = _lines(spark, *[(1, f"CH_{i}", "CH_1", 1, i) for i in range(40)], (2, "NW_3", "NW_1", 1, 3),
+                    (2, "odd id", "NW_1", 1, 4))
+    mart.upsert(spark, work_dir, "fact_orders", stored, order_by="line_id", orders_per_part=10)
+    root = f"{work_dir}/fact_orders"
+    before, files = parts.current_list(spark, root), _files(root)
+    assert len(before.folders) == 6
+    old_reader = mart.read_table(spark, work_dir, "fact_orders")
+    batch = _lines(spark, (1, "CH_15", "CH_1", 7, 90), (1, "CH_16", "CH_2", 7, 91), (1, "CH_99", "CH_1", 7, 92),
+                   (1, None, "CH_1", 7, 93))
+    assert mart.upsert(spark, work_dir, "fact_orders", batch, order_by="line_id") == 1
+    after, files_after = parts.current_list(spark, root), _files(root)
+    changed = {name for name in after.folders if after.folders[name] != before.folders.get(name)}
+    assert changed == {"1-1", "1-9"}
+    assert {name: files_after.get(name) for name in files} == files
+    found = mart.read_table(spark, work_dir, "fact_orders")
+    assert found.count() == 44 and found.where("quantity = 7").count() == 3
+    assert old_reader.count() == 42 and old_reader.where("quantity = 7").count() == 0
+
+
+def test_a_stopped_merge_is_invisible(spark, work_dir, monkeypatch):
+    mart.upsert(spark, work_dir, "fact_orders", _lines(spark, (1, "CH_1", "CH_1", 1, 1)), order_by="line_id")
+    batch = _lines(spark, (1, "CH_1", "CH_1", 5, 2), (1, "CH_2", "CH_1", 5, 3))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(parts.fs, "publish_text", stop)
+        mart.upsert(spark, work_dir, "fact_orders", batch, order_by="line_id")
+    assert [r.quantity for r in mart.read_table(spark, work_dir, "fact_orders").collect()] == [1]
+    mart.upsert(spark, work_dir, "fact_orders", batch, order_by="line_id")
+    assert [r.quantity for r in mart.read_table(spark, work_dir, "fact_orders").collect()] == [5, 5]
 
 
 def test_upsert_builds_the_batch_once(spark, work_dir):

@@ -3,6 +3,8 @@ local disks, HDFS and object stores."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -72,6 +74,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Let a small text file appear whole or not at all; it must not exist yet."""
+    draft = f"{path.rsplit('/', 1)[0]}/_draft_{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    fs, hpath = _fs_and_path(spark, path)
+    if fs.exists(hpath) or not fs.rename(_fs_and_path(spark, draft)[1], hpath):
+        raise FileExistsError(f"{path} was written by another job meanwhile")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, hpath = _fs_and_path(spark, path)
     stream = fs.open(hpath)

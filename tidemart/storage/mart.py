@@ -1,11 +1,12 @@
-"""The mart: typed, keyed tables kept as versioned Parquet folders.
+"""The mart: typed, keyed tables in Parquet folders.
 
 Each mart table has a fixed schema and a key.  ``upsert`` merges a batch into
-the current version by key (the batch row wins; stored keys absent from the
-batch stay; nothing is deleted) and writes the result as a new version, rows
-sorted by key within files.  Readers take the newest complete version, so a
-stopped load is invisible and reloading the same batch gives the same table.
-One writer per table at a time.
+the table by key (the batch row wins; stored keys absent from the batch stay;
+nothing is deleted), rows sorted by key within files.  Dimensions are written
+as new versions.  The fact is stored in parts by ranges of order numbers, and
+a merge writes only the parts that hold a key of the batch.  Either way readers
+see the table before or after a load, never between, and reloading the same
+batch gives the same table.  One writer per table at a time.
 
 A batch is built once, into a staging folder that the merge removes again.  The
 merge itself is one aggregation over the stored rows and the batch.
@@ -13,6 +14,7 @@ merge itself is one aggregation over the stored rows and the batch.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +24,7 @@ from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, Stri
 
 from tidemart.operators.dedup import keep_last
 from tidemart.session import fresh_dir
-from tidemart.storage import fs, versioned
+from tidemart.storage import fs, parts, versioned
 
 
 def _schema(*fields: tuple[str, object]) -> StructType:
@@ -58,6 +60,10 @@ MART_TABLES: dict[str, tuple[StructType, tuple[str, ...]]] = {
         ("source_system_id", "source_order_id", "product_id")),
 }
 
+# Orders whose lines share a part of the fact, unless a table is created with another
+# number.  A part should hold some hundred MB.
+ORDERS_PER_PART = 1_000_000
+
 MART_ORDER = ("dim_source_system", "dim_date", "dim_customers", "dim_employees",
               "dim_products", "fact_orders")
 
@@ -77,18 +83,40 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def order_part(orders_per_part: int) -> Column:
+    """The part of a fact row, from its key alone: source system and range of order numbers.
+
+    Order ids without a number are dealt by their hash, rows without an order id share a part.
+    """
+    order_id = F.col("source_order_id")
+    number = F.regexp_extract(order_id, r"(\d{1,18})$", 1).try_cast("long")
+    group = F.when(order_id.isNull(), "none").when(
+        number.isNotNull(), F.floor(number / orders_per_part).cast("string")).otherwise(
+        F.concat(F.lit("h"), F.pmod(F.xxhash64(order_id), F.lit(64)).cast("string")))
+    return F.concat_ws("-", F.coalesce(F.col("source_system_id").cast("string"), F.lit("none")), group)
+
+
+# Tables stored in parts: the column that names a row's part, from the table's part size.
+PARTED = {"fact_orders": order_part}
+
+
 def create_if_absent(spark: SparkSession, mart_root: str, table: str,
                      schema: StructType | None = None) -> None:
     """Create the typed table as an empty first version when it has none."""
-    root = table_root(mart_root, table)
-    if versioned.current_version(spark, root) is None:
-        schema = schema or MART_TABLES[table][0]
-        versioned.write_version(spark.createDataFrame([], schema), root)
+    if _stored(spark, table_root(mart_root, table), table) is None:
+        full_refresh(spark, mart_root, table, spark.createDataFrame([], schema or MART_TABLES[table][0]), schema)
+
+
+def _stored(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    if table not in PARTED:
+        return versioned.read_current(spark, root)
+    state = parts.current_list(spark, root)
+    return state and parts.read_parts(spark, root, state)
 
 
 def read_table(spark: SparkSession, mart_root: str, table: str) -> DataFrame:
-    """The current version of a mart table."""
-    df = versioned.read_current(spark, table_root(mart_root, table))
+    """The current rows of a mart table."""
+    df = _stored(spark, table_root(mart_root, table), table)
     if df is None:
         raise FileNotFoundError(f"mart table {table} does not exist under {mart_root}")
     return df
@@ -105,20 +133,24 @@ def null_key_rows(df: DataFrame, keys: Sequence[str]) -> Column:
 def upsert(spark: SparkSession, mart_root: str, table: str, batch: DataFrame,
            keys: Sequence[str] | None = None, schema: StructType | None = None,
            order_by: str | None = None, keep_order: bool = False,
-           rejects_root: str | None = None) -> int:
-    """Merge ``batch`` into the mart table by key and write a new version.
+           rejects_root: str | None = None, load_id: str | None = None,
+           orders_per_part: int = ORDERS_PER_PART) -> int:
+    """Merge ``batch`` into the mart table by key.
 
     Within the batch one row per key survives: the greatest ``order_by``
     value, or, without an order, the greatest row (a deterministic choice for
     batches whose keys are unique anyway).  Batch rows with a NULL key field
-    are not merged: they are added to ``rejects_root``, by default a folder
-    beside the table, and the function returns their number.  A load that is
-    stopped and run again adds them again.
+    are not merged: they are stored below ``rejects_root``, by default a folder
+    beside the table, and the function returns their number; see
+    ``read_rejects``.  A load with a ``load_id`` replaces the rejects of an
+    earlier try with that id; other loads add theirs.
 
     Mart tables store the ordering column beside the contract columns, so batch loads
     and streams can share a table.  With ``keep_order`` a stored row wins over a batch
     row with a smaller order, so the result does not depend on the order in which
     batches arrive; rows stored without an order lose to those that have one.
+
+    ``orders_per_part`` counts only for a fact table that this load creates.
     """
     default_schema, default_keys = MART_TABLES.get(table, (None, None))
     schema = schema or default_schema
@@ -128,7 +160,6 @@ def upsert(spark: SparkSession, mart_root: str, table: str, batch: DataFrame,
         stored_schema = StructType(list(schema.fields) + [
             StructField(order_by, batch.schema[order_by].dataType, True)])
     root = table_root(mart_root, table)
-    stored = versioned.read_current(spark, root)
     staging = fresh_dir(spark, "batch")
     batch.write.parquet(staging)
     batch = spark.read.schema(batch.schema).parquet(staging)
@@ -136,12 +167,22 @@ def upsert(spark: SparkSession, mart_root: str, table: str, batch: DataFrame,
     bad = null_key_rows(batch, keys)
     rejects = batch.filter(bad).count()
     if rejects:
-        versioned.write_version(batch.filter(bad), rejects_root or f"{root}_rejects", append=True)
+        load = f"load={load_id or uuid.uuid4().hex}"
+        versioned.write_version(batch.filter(bad), f"{rejects_root or f'{root}_rejects'}/{load}")
     columns = stored_schema.fieldNames()
     carried = columns + ([order_by] if order_by and order_by not in columns else [])
     order = F.col(order_by) if order_by else F.struct(*[F.col(c) for c in columns])
     fresh = keep_last(batch.filter(~bad).select(*carried), keys, order)
     merged = conform(fresh, stored_schema)
+    state = part = None
+    if table in PARTED:
+        state = parts.current_list(spark, root)
+        settings = state.settings if state else {"orders_per_part": orders_per_part}
+        part = PARTED[table](**settings)
+        touched = {r.part for r in batch.filter(~bad).select(part.alias("part")).distinct().collect()} if state else set()
+        stored = state and parts.read_parts(spark, root, state, touched)
+    else:
+        stored = versioned.read_current(spark, root)
     if stored is not None:
         both = stored.withColumn("_new", F.lit(False)).unionByName(
             merged.withColumn("_new", F.lit(True)), allowMissingColumns=True)
@@ -149,18 +190,38 @@ def upsert(spark: SparkSession, mart_root: str, table: str, batch: DataFrame,
         latest = F.struct(order_by, "_new") if keep_order else F.col("_new")
         # A full refresh may have stored rows without a key; they stay as they are.
         merged = keep_last(both, keys, latest).unionByName(both.filter(null_key_rows(both, keys))).drop("_new")
-    versioned.write_version(merged, root, sort_by=keys)
+    if part is None:
+        versioned.write_version(merged, root, sort_by=keys)
+    elif touched or not state:
+        parts.write_parts(merged, root, part, settings, kept_from=state, sort_by=keys)
     fs.remove(spark, staging)
     return rejects
 
 
+def read_rejects(spark: SparkSession, rejects_root: str) -> DataFrame | None:
+    """All rows that loads set aside for a missing key, with their ``load_id``; None if there
+    are none."""
+    found = None
+    for name in fs.child_dirs(spark, rejects_root):
+        rows = versioned.read_current(spark, f"{rejects_root}/{name}") if name.startswith("load=") else None
+        if rows is not None:
+            rows = rows.withColumn("load_id", F.lit(name.split("=", 1)[1]))
+            found = rows if found is None else found.unionByName(rows, allowMissingColumns=True)
+    return found
+
+
 def full_refresh(spark: SparkSession, mart_root: str, table: str, batch: DataFrame,
-                 schema: StructType | None = None) -> int:
+                 schema: StructType | None = None) -> None:
     """Replace the table with the batch as it is: fixed schema, no deduplication."""
     schema = schema or MART_TABLES[table][0]
     keys = list(MART_TABLES[table][1]) if table in MART_TABLES else None
-    return versioned.write_version(conform(batch, schema), table_root(mart_root, table),
-                                   sort_by=keys)
+    root = table_root(mart_root, table)
+    if table not in PARTED:
+        versioned.write_version(conform(batch, schema), root, sort_by=keys)
+        return
+    state = parts.current_list(spark, root)
+    settings = state.settings if state else {"orders_per_part": ORDERS_PER_PART}
+    parts.write_parts(conform(batch, schema), root, PARTED[table](**settings), settings, sort_by=keys)
 
 
 def read_contract(spark: SparkSession, mart_root: str, table: str) -> DataFrame:
