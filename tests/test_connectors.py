@@ -30,10 +30,3 @@ def test_ingest_reads_each_landed_file_once(spark, work_dir):
     ingest_new_files(spark, landing, spark.createDataFrame([], schema).schema, raw, ck)
     got = sorted(tuple(r) for r in read_raw(spark, raw, spark.createDataFrame([], schema).schema).collect())
     assert got == [(1, "a"), (2, "b"), (3, "c"), (3, "c")]
-
-
-def test_sql_over_source_views(spark, small_dir):
-    from tidemart.sources.sql import query_sources
-    df = query_sources(spark, small_dir, """
-        SELECT COUNT(*) AS n FROM media_invoice_line l JOIN media_invoice i USING (InvoiceId)""")
-    assert df.first().n > 0

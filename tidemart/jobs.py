@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemart.operators import profile
 from tidemart.operators.dedup import keep_last as keep_last_rows
-from tidemart.plans import analytics, archive, checks, etl, quality_runs, reports, star
+from tidemart.plans import (analytics, archive, checks, etl, purchasing, quality_runs, reconciliation,
+                            reports, star)
 from tidemart.session import fresh_dir
 from tidemart.sinks import database
-from tidemart.sources.catalog import ALL_TABLES, Tables, table_path
+from tidemart.sources.catalog import ALL_TABLES, Tables, read_table, table_path
+from tidemart.sources.sql import CUSTOMERS_PER_PLACE, query_sources
+from tidemart.storage import mart
 from tidemart.streaming import jobs as streams
 
 
@@ -411,6 +414,23 @@ def keep_last(spark: SparkSession, folder: str) -> DataFrame:
                           "LineId")
 
 
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """The five products most often bought in the same order as each product."""
+    return analytics.bought_together(_sales(spark, folder))
+
+
+def reorder_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Products on sale with stock, demand of the last 90 days and whether to reorder."""
+    products, categories, suppliers, orders, details = (read_table(spark, folder, f"trade_{name}") for name in (
+        "products", "categories", "suppliers", "orders", "order_details"))
+    return purchasing.reorder_plan(products, categories, suppliers, orders, details)
+
+
+def sql_across_sources(spark: SparkSession, folder: str, sql: str = CUSTOMERS_PER_PLACE) -> DataFrame:
+    """Any query over the tables of both sources; by default their customers per place."""
+    return query_sources(spark, folder, sql)
+
+
 # --- runs that write -------------------------------------------------------------
 
 def clean_all_sources(spark: SparkSession, folder: str, run_date=None,
@@ -445,6 +465,13 @@ def load_check(spark: SparkSession, folder: str, run_date=None,
     return etl.load_check(spark, f"{work_root}/mart")
 
 
+def mart_reconciliation(spark: SparkSession, folder: str, work_root: str | None = None) -> DataFrame:
+    """Load the fact into the mart and account for every source line."""
+    work_root = work_root or fresh_dir(spark, "mart_reconciliation")
+    mart.upsert(spark, f"{work_root}/mart", "fact_orders", _fact(spark, folder, with_line_id=True), order_by="line_id")
+    return reconciliation.reconcile(spark, Tables(spark, folder), f"{work_root}/mart")
+
+
 def mart_load_dimensions(spark: SparkSession, folder: str,
                          work_root: str | None = None) -> DataFrame:
     """Upsert the five dimensions twice into an empty mart; row counts."""

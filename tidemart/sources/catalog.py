@@ -42,6 +42,10 @@ SOURCES = (MEDIA, TRADE)
 
 ALL_TABLES: tuple[str, ...] = MEDIA.tables + TRADE.tables
 
+# Tables that no star builder reads but that analyses do.
+CATALOG_TABLES = ("media_artist", "media_album", "trade_categories")
+SOURCE_TABLES: tuple[str, ...] = ALL_TABLES + CATALOG_TABLES
+
 
 def source_of(table_name: str) -> SourceSystem:
     """The source system that owns a raw table."""

@@ -53,6 +53,18 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def has_files_below(spark: SparkSession, path: str) -> bool:
+    """True when the folder or any folder below it holds a visible file."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return False
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        if not files.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """A written folder counts once its commit marker ``_SUCCESS`` exists."""
     return exists(spark, f"{path}/_SUCCESS")

@@ -12,10 +12,13 @@ real, empty snapshot.  Table names with spaces are stored with underscores.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemart.operators.history import snapshot_versions
 from tidemart.storage import fs, versioned
 
 RUN_DATE = "run_date"
@@ -81,12 +84,33 @@ def read_snapshot(spark: SparkSession, root: str, table_name: str, run_date) ->
 def read_latest_snapshot(spark: SparkSession, root: str, table_name: str) -> DataFrame:
     """The snapshot of the greatest run date present, even if it is empty.
 
-    Raises ``FileNotFoundError`` when the table has no snapshot at all.
+    A table stored without run dates is read whole, sub-folders included.  Raises
+    ``FileNotFoundError`` when the table has no file at all.
     """
+    return latest_snapshot(spark, root, table_name)[1]
+
+
+def latest_snapshot(spark: SparkSession, root: str, table_name: str) -> tuple[str | None, DataFrame]:
+    """As ``read_latest_snapshot``, with the run date that was read (None without dates)."""
     dates = run_dates(spark, root, table_name)
-    if not dates:
+    if dates:
+        return dates[-1], read_snapshot(spark, root, table_name, dates[-1])
+    folder = _table_dir(spark, root, table_name)
+    if not fs.has_files_below(spark, folder):
         raise FileNotFoundError(f"no snapshot of {table_name} under {root}")
-    return read_snapshot(spark, root, table_name, dates[-1])
+    return None, spark.read.option("recursiveFileLookup", "true").parquet(folder)
+
+
+def freshness(spark: SparkSession, root: str, table_names: Sequence[str]) -> DataFrame:
+    """What a reader of the latest snapshots gets of each table: ``table_name``, ``run_date``
+    (NULL if undated), ``row_count`` and ``days_behind`` the newest run date of any table."""
+    latest = {name: latest_snapshot(spark, root, name) for name in table_names}
+    newest = max((date for date, _ in latest.values() if date), default=None)
+    counts = [rows.agg(F.count("*").alias("row_count")).select(
+        F.lit(name).alias("table_name"), F.lit(date).cast("date").alias("run_date"), "row_count",
+        F.datediff(F.lit(newest).cast("date"), F.lit(date).cast("date")).alias("days_behind"))
+        for name, (date, rows) in latest.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def read_snapshot_history(spark: SparkSession, root: str, table_name: str) -> DataFrame:
@@ -106,6 +130,12 @@ def read_snapshot_history(spark: SparkSession, root: str, table_name: str) -> Da
     return _read_versions(spark, leaves, with_date=True)
 
 
+def table_history(spark: SparkSession, root: str, table_name: str) -> DataFrame:
+    """Every version of every row with its validity dates; see ``snapshot_versions``."""
+    dates = [dt.date.fromisoformat(date) for date in run_dates(spark, root, table_name)]
+    return snapshot_versions(read_snapshot_history(spark, root, table_name), dates, RUN_DATE)
+
+
 def _read_versions(spark: SparkSession, leaves, with_date: bool = False) -> DataFrame:
     schema = None
     for folder, v, _ in leaves:
