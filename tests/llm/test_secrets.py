@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import string
+import time
 
 from llm_rows import prose
 from tidemart.llm.secrets import find_secrets
@@ -60,3 +61,30 @@ def test_random_tokens_are_told_from_words(documents):
     first = next(r for r in got.values() if r.n_random)
     assert first.text == "é see [secret] there"
     assert first.spans == f"random:6:{6 + len(keys[first.doc_id])}"
+
+
+def test_names_and_paths_are_left_alone(documents):
+    """Keys and names are invented for the test."""
+    draw = random.Random(8)
+    parts = "user export index package table set builder factory order item config reader list of page to".split()
+    styles = [lambda w: "".join(x.title() for x in w), "/".join, "_".join, "-".join,
+              lambda w: "/".join(w) + str(draw.randrange(100)), lambda w: w[0] + "".join(x.title() for x in w[1:])]
+    names = {draw.choice(styles)(draw.choices(parts, k=draw.randrange(4, 7))) for _ in range(900)}
+    names = [name for name in names if len(name) >= 20]
+    keys = ["".join(draw.choices(string.ascii_letters + string.digits + "+/", k=40)) for _ in range(50)]
+    got = {r.doc_id: r.n_random for r in find_secrets(documents(list(enumerate(names + keys)))).collect()}
+    assert sum(got[i] for i in range(len(names))) <= len(names) * 0.01
+    assert sum(got[i] for i in range(len(names), len(got))) >= 45
+
+
+def test_time_grows_in_proportion_to_the_secrets_of_a_text(documents):
+    draw = random.Random(9)
+    seconds = []
+    for count in (1000, 100_000):                       # made-up keys
+        text = " ".join(f"{draw.getrandbits(128):032x}" for _ in range(count))
+        start = time.monotonic()
+        row = find_secrets(documents([(1, text)])).first()
+        seconds.append(time.monotonic() - start)
+        assert row.n_hex == count and row.text == " ".join(["[secret]"] * count)
+        assert row.known.endswith(f"hex:{33 * count - 33}:{33 * count - 1}")
+    assert seconds[1] < 60

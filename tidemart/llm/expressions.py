@@ -20,26 +20,42 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(text, WHITE_SPACE + "+"), lambda word: word != "")
 
 
+BLOCK = 256                    # array elements that one running sum passes over
+SPAN = "array<struct<start:int,end:int,found:string,part:string>>"
+
+
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
     """Leftmost non-overlapping matches as structs of ``start``, ``end`` (code points, end
-    exclusive), ``found`` and ``part`` (the given group)."""
-    def placed(found: Column, part: Column, gaps: Column) -> Column:
-        first = F.struct(F.lit(0).alias("at"), F.array().cast(
-            "array<struct<start:int,end:int,found:string,part:string>>").alias("spans"))
+    exclusive), ``found`` and ``part`` (the given group).
+
+    Places are running sums over short blocks of matches, so the time grows in proportion to
+    their number.
+    """
+    def length(item: Column) -> Column:
+        return F.char_length(item["gap"]) + F.char_length(item["found"])
+
+    def placed(block: Column, begin: Column) -> Column:
+        first = F.struct(begin.alias("at"), F.array().cast(SPAN).alias("spans"))
 
         def step(state: Column, item: Column) -> Column:
-            start = state["at"] + F.char_length(item["gap"])
-            end = start + F.char_length(item["found"])
-            span = F.struct(start.alias("start"), end.alias("end"), item["found"].alias("found"),
-                            item["part"].alias("part"))
+            end = state["at"] + length(item)
+            span = F.struct((state["at"] + F.char_length(item["gap"])).alias("start"), end.alias("end"),
+                            item["found"].alias("found"), item["part"].alias("part"))
             return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
 
-        items = F.zip_with(F.zip_with(found, part, lambda f, p: F.struct(f.alias("found"), p.alias("part"))),
-                           F.slice(gaps, 1, F.size(found)),
-                           lambda m, g: F.struct(m["found"].alias("found"), m["part"].alias("part"), g.alias("gap")))
-        return F.aggregate(items, first, step, lambda state: state["spans"])
-
-    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(
-        F.size(found) > 0, placed(found, F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found,
-                                  F.split(text, pattern, -1))).otherwise(
-        F.array().cast("array<struct<start:int,end:int,found:string,part:string>>")))
+        return F.aggregate(block, first, step, lambda state: state["spans"])
+
+    def in_blocks(items: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / BLOCK).cast("int")),
+                             lambda n: F.slice(items, n * BLOCK + 1, F.lit(BLOCK)))
+        # Each block begins where the ones before it end.
+        return let(blocks, lambda b: F.flatten(F.zip_with(b, F.aggregate(b, F.array(F.lit(0)), lambda begins, block: (
+            F.array_append(begins, F.element_at(begins, -1) + F.aggregate(
+                block, F.lit(0), lambda total, item: total + length(item))))),
+            lambda block, begin: F.when(block.isNotNull(), placed(block, begin)).otherwise(F.array().cast(SPAN)))))
+
+    found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    parts = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
+    return let(found, lambda f: F.when(F.size(f) > 0, let(F.slice(F.arrays_zip(
+        f.alias("found"), (parts if group else f).alias("part"), gaps.alias("gap")), 1, F.size(f)), in_blocks))
+        .otherwise(F.array().cast(SPAN)))

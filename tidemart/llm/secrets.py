@@ -4,9 +4,9 @@ A long token is a candidate for a key or password in some encoding.  Three tests
 whether its characters could be random draws from that encoding's alphabet: are they
 spread evenly, do runs have the usual length, are neighbours unrelated.  Ordinary long
 words, paths and names fail.  How small a probability counts as failing is set for each
-encoding and length class over the whole corpus, so that few random tokens are taken for
-ordinary ones (false-discovery rate); short tokens, which prove less, are judged apart
-from long ones.
+encoding and length class over the whole corpus, so that few ordinary tokens are taken for
+secrets (false-discovery rate); short tokens, which prove less, are judged apart from long
+ones.
 """
 
 from __future__ import annotations
@@ -25,14 +25,20 @@ HEX = r"[0-9a-f]{24,}"
 TOKEN = r"[A-Za-z0-9+/_-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 
-#: Encodings by the characters that a token uses, and their alphabets in order.
+#: Encodings by the characters that a token uses, their alphabets in order, and parts of the
+#: alphabet that words use more or less often than random tokens do.
+COMMON, RARE = "acdefhilmnorstu", "bgjkpqvwxyz"
 ENCODINGS = (
-    ("hex", r"^([0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef"),
-    ("base36", r"^(?=.*[0-9])([0-9a-z]+|[0-9A-Z]+)$", string.ascii_lowercase + string.digits),
-    ("base64", r"", string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"),
+    ("hex", r"^([0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef", (string.digits, "abcdef")),
+    ("base36", r"^(?=.*[0-9])([0-9a-z]+|[0-9A-Z]+)$", string.ascii_lowercase + string.digits,
+     (COMMON, RARE, string.digits)),
+    ("base64", r"", string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/",
+     (string.ascii_uppercase, COMMON, RARE, string.digits + "+/")),
 )
-CLASSES = 4                    # equal parts of an alphabet whose counts are compared
 DECIBELS = 300                 # probabilities are told apart down to 10 ** -30
+SURELY_RANDOM = 2              # ordinary tokens hardly ever reach so small a depth
+HARDLY_RANDOM = 20             # one random token in a hundred lies deeper
+COVER = "\ufdd0"               # stands for each character of a span; no valid text holds it
 
 
 def tail(z: Column) -> Column:
@@ -40,19 +46,20 @@ def tail(z: Column) -> Column:
     return 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z))
 
 
-def chance(values: Column, size: int) -> Column:
-    """Probability that such numbers below ``size`` are independent even draws."""
-    n = F.size(values).cast("double")
+def chance(text: Column, alphabet: str, parts: tuple[str, ...]) -> Column:
+    """Probability that such a text consists of independent even draws from the alphabet."""
+    n, size = F.char_length(text).cast("double"), len(alphabet)
+    values = F.transform(F.filter(F.split(text, ""), lambda c: c != ""),
+                         lambda c: (F.instr(F.lit(alphabet), c) - 1).cast("double"))
 
     def total(items: Column) -> Column:
         return F.aggregate(items, F.lit(0.0), lambda a, x: a + x)
 
-    def spread(v: Column) -> Column:
-        counts = F.transform(F.array(*map(F.lit, range(CLASSES))), lambda c: F.size(
-            F.filter(v, lambda x: F.floor(x * CLASSES / size) == c)).cast("double"))
-        chi = total(F.transform(counts, lambda c: (c - n / CLASSES) ** 2)) / (n / CLASSES)
+    def spread() -> Column:
+        chi = sum(((n - F.char_length(F.translate(text, part, "")) - n * len(part) / size) ** 2 / (n * len(part) / size)
+                   for part in parts), F.lit(0.0))
         # Wilson and Hilferty: the cube root of chi-squared is nearly normal.
-        free = CLASSES - 1
+        free = len(parts) - 1
         return tail((F.cbrt(chi / free) - (1 - 2 / (9 * free))) / math.sqrt(2 / (9 * free)))
 
     def runs(v: Column) -> Column:
@@ -70,23 +77,22 @@ def chance(values: Column, size: int) -> Column:
             total(F.transform(d, lambda x, i: x * F.coalesce(F.get(d, i + 1), F.lit(0.0))))
             / F.greatest(total(F.transform(d, lambda x: x * x)), F.lit(1e-9))) * F.sqrt(n)))
 
-    return let(values, lambda v: F.least(F.lit(1.0), 3 * F.least(spread(v), runs(v), serial(v))))
+    return let(values, lambda v: F.least(F.lit(1.0), 3 * F.least(spread(), runs(v), serial(v))))
 
 
 def tested(token: Column) -> Column:
     """A token's encoding and length class, and its probability of being random, in tenths
     of powers of ten below one."""
-    def score(name: str, alphabet: str, text: Column) -> Column:
-        values = F.transform(F.filter(F.split(text, ""), lambda c: c != ""),
-                             lambda c: (F.instr(F.lit(alphabet), c) - 1).cast("double"))
-        depth = F.least(F.lit(DECIBELS), F.floor(-10 * F.log10(F.greatest(chance(values, len(alphabet)), F.lit(1e-40)))))
+    def score(name: str, alphabet: str, parts: tuple[str, ...], text: Column) -> Column:
+        likely = F.greatest(chance(text, alphabet, parts), F.lit(1e-40))
+        depth = F.least(F.lit(DECIBELS), F.floor(-10 * F.log10(likely)))
         group = F.concat(F.lit(name + ":"), F.floor(F.log2(F.char_length(text))).cast("string"))
         return F.struct(group.alias("group"), depth.cast("int").alias("depth"))
 
-    (hex_name, hex_form, hexes), (low_name, low_form, lows), (name, _, letters) = ENCODINGS
-    return (F.when(token.rlike(hex_form), score(hex_name, hexes, F.lower(token)))
-            .when(token.rlike(low_form), score(low_name, lows, F.lower(token)))
-            .otherwise(score(name, letters, F.translate(token, "-_", "+/"))))
+    hexadecimal, base36, base64 = ENCODINGS
+    return (F.when(token.rlike(hexadecimal[1]), score(hexadecimal[0], *hexadecimal[2:], F.lower(token)))
+            .when(token.rlike(base36[1]), score(base36[0], *base36[2:], F.lower(token)))
+            .otherwise(score(base64[0], *base64[2:], F.translate(token, "-_", "+/"))))
 
 
 def kind_spans(text: Column, pattern: str, kind: str, least: int = 0) -> Column:
@@ -97,18 +103,24 @@ def kind_spans(text: Column, pattern: str, kind: str, least: int = 0) -> Column:
     return F.transform(found, lambda m: F.struct(m["start"], F.lit(KINDS.index(kind)).alias("kind"), m["end"]))
 
 
-def ordinary_depths(tokens: DataFrame, rate: float) -> dict[str, int]:
-    """For each group of tokens, the depth from which they count as ordinary text.
+def random_depths(tokens: DataFrame, rate: float) -> dict[str, int]:
+    """For each group of tokens, the greatest depth at which they count as random.
 
-    Benjamini and Hochberg: the least depth at which random tokens would make up at most
-    ``rate`` of those at least as deep.  The result has a row per encoding and length class.
+    Random tokens spread over the depths in a known way, and those at the least depths are
+    nearly all random.  So their number tells how many random tokens to expect down to any
+    depth; what is found beyond that is ordinary text.  The depth is the greatest at which
+    ordinary tokens make up at most ``rate`` of what is taken for random (false-discovery
+    rate), and never one that random tokens hardly reach.  The result has a row per encoding and length class.
     """
-    deeper = Window.partitionBy("group").orderBy(F.desc("depth"))
-    counts = tokens.groupBy("group", "depth").count()
-    ranked = (counts.withColumn("rank", F.sum("count").over(deeper))
-              .withColumn("all", F.sum("count").over(Window.partitionBy("group"))))
-    passed = ranked.where(F.pow(F.lit(10.0), -F.col("depth") / 10) <= rate * F.col("rank") / F.col("all"))
-    return {r["group"]: r["least"] for r in passed.groupBy("group").agg(F.min("depth").alias("least")).collect()}
+    # The least of three independent probabilities, times three.
+    share = F.pow(1 - F.pow(F.lit(10.0), -(F.col("depth") + 1) / 10) / 3, F.lit(3.0))
+    surely = F.max(F.when(F.col("depth") <= SURELY_RANDOM, F.col("found") / share))
+    by_depth = Window.partitionBy("group").orderBy("depth")
+    counts = tokens.groupBy("group", "depth").count().withColumn("found", F.sum("count").over(by_depth))
+    expected = surely.over(Window.partitionBy("group")) * share
+    passed = counts.withColumn("expected", expected).where(
+        (F.col("found") - F.col("expected") <= rate * F.col("found")) & (F.col("depth") <= HARDLY_RANDOM))
+    return {r["group"]: r["most"] for r in passed.groupBy("group").agg(F.max("depth").alias("most")).collect()}
 
 
 def listed(spans: Column) -> Column:
@@ -117,28 +129,28 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
-def masked(text: Column, spans: Column, mask: str) -> Column:
-    """The text with every stretch of spans replaced by the mask."""
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        new = span["start"] >= state["at"]
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(new, F.array_append(state["parts"], F.concat(gap, F.lit(mask))))
-                        .otherwise(state["parts"]).alias("parts"))
+def covered(text: Column, pattern: str, chosen: Column | None = None) -> Column:
+    """The text with every character of the matches replaced by ``COVER``, or only of those
+    for which the array ``chosen`` holds true."""
+    def written(piece: Column) -> Column:
+        hidden = F.repeat(F.lit(COVER), F.char_length(piece["found"]))
+        shown = hidden if chosen is None else F.when(piece["chosen"], hidden).otherwise(piece["found"])
+        return F.concat(piece["gap"], F.when(piece["found"].isNull(), "").otherwise(shown))
 
-    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, first, step, lambda state: F.concat(
-        F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.char_length(text)))))
+    flags = [] if chosen is None else [chosen.alias("chosen")]
+    return let(text, lambda t: F.array_join(F.transform(F.arrays_zip(
+        F.split(t, pattern, -1).alias("gap"), F.regexp_extract_all(t, F.lit(pattern), F.lit(0)).alias("found"),
+        *flags), written), ""))
 
 
-def find_secrets(docs: DataFrame, rate: float = 0.01, mask: str = "[secret]", id_column: str = "doc_id",
+def find_secrets(docs: DataFrame, rate: float = 0.1, mask: str = "[secret]", id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
     """Find and mask secrets in whole texts.
 
     Kinds: ``assign`` (a password, token or key that is given a value of six or more
     characters), ``access`` (access key ids), ``hex`` (24 or more hex digits) and
     ``random`` (other tokens of 20 or more characters that pass for random; ``rate`` is the
-    share of random tokens among those that are set aside as ordinary).
+    share of ordinary tokens that is accepted among them).
 
     Returns one row per input row: the id column, ``n_assign``, ``n_access``, ``n_hex``,
     ``n_random``, ``known`` (spans of the first three kinds, as kind:start:end in code
@@ -149,24 +161,35 @@ def find_secrets(docs: DataFrame, rate: float = 0.01, mask: str = "[secret]", id
     body = F.coalesce(F.col(text_column), F.lit(""))
     tokens = (docs.select(F.explode(F.regexp_extract_all(body, F.lit(TOKEN), F.lit(0))).alias("token"))
               .select(tested(F.col("token")).alias("t")).select("t.*"))
-    depths = ordinary_depths(tokens, rate)
+    depths = random_depths(tokens, rate)
     limits = F.create_map(*[F.lit(x) for pair in (depths or {"": 0}).items() for x in pair])
 
     def looks_random(token: Column) -> Column:
-        return let(tested(token), lambda t: t["depth"] < F.coalesce(F.try_element_at(limits, t["group"]),
-                                                                  F.lit(DECIBELS + 1)))
-
-    known = F.sort_array(F.concat(kind_spans(F.col("text"), ASSIGN, "assign", 6),
-                                  kind_spans(F.col("text"), ACCESS, "access"),
-                                  kind_spans(F.col("text"), HEX, "hex")))
-    added = F.transform(F.filter(matches(F.col("text"), TOKEN), lambda m: ~F.exists(
-        "known", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])) & looks_random(m["found"])),
-        lambda m: F.struct(m["start"], F.lit(KINDS.index("random")).alias("kind"), m["end"]))
+        return ~F.contains(token, F.lit(COVER)) & let(tested(token), lambda t: (
+            t["depth"] <= F.coalesce(F.try_element_at(limits, t["group"]), F.lit(-1))))
+
+    text = F.col("text")
+    known = F.sort_array(F.concat(kind_spans(text, ASSIGN, "assign", 6), kind_spans(text, ACCESS, "access"),
+                                  kind_spans(text, HEX, "hex")))
+    # Key ids and digits may run into the name of a password; what is left of them goes too.
+    given = F.transform(F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(2)), lambda value: F.char_length(value) >= 6)
+    cover = covered(text, ASSIGN, given)
+    cover = covered(covered(cover, f"{ACCESS}|AKIA[A-Z0-9]*(?={COVER})"), f"{HEX}|[0-9a-f]{{23}}(?={COVER})")
+    # Tokens that touch a known span hold covered characters.
+    token = TOKEN.replace("[", f"[{COVER}")
+    judged = F.transform(matches(F.col("cover"), token), lambda m: F.struct(
+        m["start"], F.lit(KINDS.index("random")).alias("kind"), m["end"], looks_random(m["found"]).alias("random")))
+    added = F.transform(F.filter("judged", lambda m: m["random"]), lambda m: F.struct(m["start"], m["kind"], m["end"]))
+    hidden = F.when(F.size("added") > 0, covered(F.col("cover"), token, F.col("judged.random"))).otherwise(
+        F.col("cover"))
+    safe = F.when(F.size("spans") > 0, F.regexp_replace(hidden, f"{COVER}+", mask)).otherwise(text)
 
     def number(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
 
     return (docs.select(F.col(id_column), body.alias("text")).withColumn("known", known)
-            .withColumn("spans", F.sort_array(F.concat("known", added)))
-            .select(id_column, *map(number, KINDS), listed(F.col("known")).alias("known"), listed(F.col("spans")).alias("spans"),
-                    masked(F.col("text"), F.col("spans"), mask).alias("text")))
+            .withColumn("cover", F.when(F.size("known") > 0, cover).otherwise(text))
+            .withColumn("judged", judged).withColumn("added", added)
+            .withColumn("spans", F.sort_array(F.concat("known", "added")))
+            .select(id_column, *map(number, KINDS), listed(F.col("known")).alias("known"),
+                    listed(F.col("spans")).alias("spans"), safe.alias("text")))
