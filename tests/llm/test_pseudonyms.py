@@ -6,9 +6,11 @@ import datetime
 import random
 import re
 
+import pytest
 from llm_rows import prose
 from pyspark.sql import functions as F
 
+from tidemart.llm import jobs
 from tidemart.llm.pseudonyms import DIGITS, LETTERS, permuted, pseudonymize
 
 
@@ -79,3 +81,9 @@ def test_permutation_is_one_to_one(spark):
         new = [r[0] for r in table.select(permuted(F.col("t"), alphabet, "k", "u")).collect()]
         assert len(set(new)) == len(set(texts)) and {len(x) for x in new} == {len(texts[0])}
         assert new != texts
+
+
+def test_there_is_no_default_key(spark, small_dir):
+    with pytest.raises(ValueError, match="secret key"):
+        jobs.personal_data_pseudonyms(spark, small_dir)
+    assert jobs.personal_data_pseudonyms(spark, small_dir, key="made up for the test").count() > 0

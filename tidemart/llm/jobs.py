@@ -69,12 +69,18 @@ def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def personal_data_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
+PSEUDONYM_KEY = "spark.tidemart.pseudonym.key"
+
+
+def personal_data_pseudonyms(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
     """Every document with personal data replaced by pseudonyms of the same format.
 
-    The secret key is the session's ``spark.tidemart.pseudonym.key``.
+    The secret key is ``key`` or the session's ``spark.tidemart.pseudonym.key``.  There is no
+    default: whoever knows the key can undo the pseudonyms.
     """
-    key = spark.conf.get("spark.tidemart.pseudonym.key", "set a secret key")
+    key = key or spark.conf.get(PSEUDONYM_KEY, None)
+    if not key:
+        raise ValueError(f"set {PSEUDONYM_KEY} to a secret key")
     return pseudonymize(documents(spark, folder), key)
 
 
