@@ -14,7 +14,7 @@ from tidemart.functions.dates import month_key, parse_date
 from tidemart.functions.text import SPACE_CLASS, normalize_name, safe_double, strip_space
 from tidemart.plans.star import (DIM_CUSTOMERS_SQL, DIM_DATE_SQL, DIM_PRODUCTS_SQL,
                                  DIM_SOURCE_SYSTEM_SQL, FACT_ORDERS_SQL,
-                                 build_dim_source_system, calendar_lookup)
+                                 build_dim_date, build_dim_source_system)
 
 DECIMAL_MONEY = "decimal(18,4)"
 
@@ -36,7 +36,7 @@ def sales_by_source_year(spark: SparkSession, fact: DataFrame) -> DataFrame:
     of addition.  The calendar and the two-row source dimension are fixed-size
     lookups and are broadcast.
     """
-    calendar = calendar_lookup(spark).select("date_key", "year")
+    calendar = build_dim_date(spark).select("date_key", "year")
     sources = F.broadcast(build_dim_source_system(spark))
     amount = net_amount().cast(DECIMAL_MONEY)
     return (fact.select("date_key", "source_system_id", amount.alias("_amount"))

@@ -27,8 +27,6 @@ NA = "N/A"
 UNKNOWN = "UNKNOWN"
 CALENDAR_START = dt.date(2000, 1, 1)
 CALENDAR_END = dt.date(2030, 12, 31)
-# Largest calendar that is broadcast to joins (about 2,700 years of days).
-CALENDAR_BROADCAST_ROWS = 1_000_000
 
 DIM_SOURCE_SYSTEM_COLUMNS = ("source_system_id", "source_system_name", "description")
 DIM_DATE_COLUMNS = ("date_key", "full_date", "day_of_month", "day_of_week", "month",
@@ -83,9 +81,8 @@ def build_dim_date(spark: SparkSession, start: dt.date = CALENDAR_START,
     if start > end:
         raise ValueError(f"calendar start {start} is after its end {end}")
     days = (end - start).days + 1
-    parts = max(1, min(64, days // 50_000 + 1))
     full_date = F.date_add(F.lit(start), F.col("id").cast("int"))
-    return (spark.range(0, days, 1, parts)
+    return (spark.range(0, days, 1, days // 50_000 + 1)
             .select(full_date.alias("full_date"))
             .select(
                 date_key(F.col("full_date")).alias("date_key"),
@@ -99,17 +96,6 @@ def build_dim_date(spark: SparkSession, start: dt.date = CALENDAR_START,
             ))
 
 
-def calendar_rows(start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> int:
-    return (end - start).days + 1
-
-
-def calendar_lookup(spark: SparkSession, start: dt.date = CALENDAR_START,
-                    end: dt.date = CALENDAR_END) -> DataFrame:
-    """The calendar for joins, broadcast when its known row count is small."""
-    dim = build_dim_date(spark, start, end)
-    return F.broadcast(dim) if calendar_rows(start, end) <= CALENDAR_BROADCAST_ROWS else dim
-
-
 # --- customers ---------------------------------------------------------------
 
 def _fill_text(df: DataFrame) -> DataFrame:
