@@ -6,7 +6,8 @@ read one source or join both; Spark SQL plans it like any DataFrame job.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemart.functions.text import EDGE_SPACE_PATTERN
@@ -38,16 +39,10 @@ def query_sources(spark: SparkSession, folder: str, sql: str = CUSTOMERS_PER_PLA
     for name, value in spark.conf.getAll.items():
         if spark.conf.isModifiable(name):
             session.conf.set(name, value)
-    opened = set()
-    while True:
-        try:
-            return session.sql(sql)
-        except AnalysisException as error:
-            name = (error.getMessageParameters() or {}).get("relationName", "").replace("`", "").lower()
-            if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND" or name not in SOURCE_TABLES or name in opened:
-                raise
+    for name in SOURCE_TABLES:
+        if re.search(rf"\b{name}\b", sql, re.IGNORECASE):
             read_table(session, folder, name).createOrReplaceTempView(name)
-            opened.add(name)
+    return session.sql(sql)
 
 
 # Reference SQL (DuckDB) of the default query, counted per source and joined.
