@@ -115,6 +115,14 @@ def test_cleaning_is_idempotent_and_keeps_rows(spark):
     assert once.count() == len(rows)
 
 
+def test_events_log_the_value_that_a_fill_leaves(spark):
+    df = spark.createDataFrame([(1, " "), (2, " Acme "), (3, None)], "id int, v string")
+    events = audit_events(df, TableRules("t", "db", {"v": [fill_unknown()]})).orderBy("row_key").collect()
+    assert [(e.status, e.value) for e in events] == [("success", "UNKNOWN"), ("passed", " Acme "), ("success", "UNKNOWN")]
+    events = audit_events(df, TableRules("t", "db", {"v": [not_null()]})).orderBy("row_key").collect()
+    assert [(e.status, e.value) for e in events] == [("failed", " "), ("passed", " Acme "), ("failed", None)]
+
+
 def test_outcome_counts_equal_grouped_events(spark):
     rows = [(i, None if i % 3 == 0 else f"n{i}", float(i % 5 - 2)) for i in range(50)]
     df = spark.createDataFrame(rows, "id int, name string, amount double")

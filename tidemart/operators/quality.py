@@ -146,6 +146,7 @@ class Step:
     step: int
     rule: Rule
     before: Column
+    after: Column
     status: Column
     failed: Column
 
@@ -212,7 +213,7 @@ def compile_chains(df: DataFrame, rules: TableRules, strict_audit: bool = False)
                 stopped = stopped | fires
             else:
                 raise ValueError(f"unknown rule role {rule.role!r}")
-            chain.steps.append(Step(col, position, rule, before, status, step_failed))
+            chain.steps.append(Step(col, position, rule, before, value, status, step_failed))
         chain.value, chain.failed, chain.recovered, chain.filled = value, failed, recovered, filled
         chains.append(chain)
     return chains
@@ -265,12 +266,19 @@ EVENT_COLUMNS = ("row_key", "col", "step", "role_type", "rule_name", "status", "
                  "db_name", "table_name")
 
 
+def logged_value(step: Step) -> Column:
+    before = step.before.cast("string")
+    if step.rule.role != TRANSFORMER:
+        return before
+    return F.when(step.status == "success", step.after.cast("string")).otherwise(before)
+
+
 def audit_events(df: DataFrame, rules: TableRules, strict_audit: bool = False,
                  only_failed: bool = False) -> DataFrame:
     """One event per row and bound rule.
 
-    Rows are identified by their first column as text; ``value`` is the cell as
-    text before the rule (NULL stays NULL).
+    Rows are identified by their first column as text.  ``value`` is the cell as
+    text: the new value where a transformer filled it, else as it was (NULL stays NULL).
     """
     chains = compile_chains(df, rules, strict_audit)
     row_key = F.col(df.columns[0]).cast("string")
@@ -284,7 +292,7 @@ def audit_events(df: DataFrame, rules: TableRules, strict_audit: bool = False,
                 F.lit(step.rule.role).alias("role_type"),
                 F.lit(step.rule.name).alias("rule_name"),
                 step.status.alias("status"),
-                step.before.cast("string").alias("value"),
+                logged_value(step).alias("value"),
                 F.lit(rules.db_name).alias("db_name"),
                 F.lit(rules.table_name).alias("table_name"),
             ))

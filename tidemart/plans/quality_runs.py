@@ -241,12 +241,17 @@ def _cell_text(table: str, c: str) -> str:
     return f"CAST({c} AS VARCHAR)"
 
 
+def _logged(table: str, c: str, rule: str, status: str) -> str:
+    text = _cell_text(table, c)
+    return f"CASE WHEN ({status}) = 'success' THEN 'UNKNOWN' ELSE {text} END" if rule == "fill_unknown" else text
+
+
 # With the configured rules no value changes before a later rule of its chain
-# runs, so every event logs the original cell.
+# runs, so events log the original cell unless they fill it.
 AUDIT_EVENTS_SQL = "\nUNION ALL\n".join(
     f"SELECT CAST({_ROW_KEYS[t]} AS VARCHAR) AS row_key, '{c}' AS col, {step} AS step, "
     f"'{'transformer' if r == 'fill_unknown' else 'validator'}' AS role_type, "
-    f"'{r}' AS rule_name, {status} AS status, {_cell_text(t, c)} AS value, "
+    f"'{r}' AS rule_name, {status} AS status, {_logged(t, c, r, status)} AS value, "
     f"'{'chinook' if t.startswith('media_') else 'northwind'}' AS db_name, "
     f"'{t}' AS table_name FROM {t}"
     for t, c, step, r, status in _BINDINGS)
