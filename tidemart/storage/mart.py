@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -198,6 +199,62 @@ def upsert(spark: SparkSession, mart_root: str, table: str, batch: DataFrame,
     return rejects
 
 
+def replace_orders(spark: SparkSession, mart_root: str, orders: DataFrame, batch: DataFrame, order_by: str,
+                   load_id: str) -> int:
+    """Make the fact hold, for these orders, exactly the keys of ``batch``.
+
+    ``orders`` has ``source_system_id`` and ``source_order_id``; ``batch`` holds rows of these
+    orders only, and of equal keys the row with the greatest ``order_by`` counts.  Keys of the
+    orders that the batch lacks are removed.  Returns how many keys were added, changed or
+    removed.  They are logged before the new state appears, in one step; see ``read_changes``.
+    """
+    root, table = table_root(mart_root, "fact_orders"), "fact_orders"
+    schema, keys = MART_TABLES[table]
+    state = parts.current_list(spark, root)
+    if state is None:
+        raise FileNotFoundError(f"mart table {table} does not exist under {mart_root}")
+    part, order = PARTED[table](**state.settings), list(keys[:2])
+    columns = schema.fieldNames() + [order_by]
+    values = [c for c in columns if c not in keys]
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        found = [F.col(c) if c in rows.columns else F.lit(None).cast(batch.schema[c].dataType).alias(c) for c in values]
+        return rows.select(*keys, F.struct(*found).alias(name))
+
+    def stored_in(names: set[str]) -> DataFrame:
+        return parts.read_parts(spark, root, state, names)
+
+    def parts_of(rows: DataFrame) -> set[str]:
+        return {r.part for r in rows.select(part.alias("part")).distinct().collect()}
+
+    fresh = keep_last(batch, keys, order_by).select(*[F.col(c).cast(schema[c].dataType).alias(c) if c != order_by else c
+                                                      for c in columns])
+    stale = stored_in(parts_of(orders)).join(orders, order, "left_semi").where(~null_key_rows(batch, keys))
+    changes = (packed(stale, "before").join(packed(fresh, "after"), list(keys), "full_outer")
+               .where(~F.col("before").eqNullSafe(F.col("after")))
+               .withColumn("change", F.when(F.col("before").isNull(), "added")
+                           .when(F.col("after").isNull(), "removed").otherwise("changed")))
+    staging = fresh_dir(spark, "changes")
+    changes.write.parquet(staging)
+    changes = spark.read.schema(changes.schema).parquet(staging)
+    count = changes.count()
+    if count:
+        versioned.write_version(changes, f"{root}_changes/load={load_id}")
+        touched = parts_of(changes)
+        others = replace(state, folders={name: folder for name, folder in state.folders.items() if name not in touched})
+        kept = stored_in(touched).join(changes.select(*keys), list(keys), "left_anti")
+        new = changes.where("after IS NOT NULL").select(*keys, "after.*")
+        parts.write_parts(kept.unionByName(new, allowMissingColumns=True), root, part, kept_from=others, sort_by=keys)
+    fs.remove(spark, staging)
+    return count
+
+
+def read_changes(spark: SparkSession, mart_root: str) -> DataFrame | None:
+    """The keys that ``replace_orders`` added, changed or removed, with their values before and
+    after and the ``load_id``; None if there are none."""
+    return read_rejects(spark, f"{table_root(mart_root, 'fact_orders')}_changes")
+
+
 def read_rejects(spark: SparkSession, rejects_root: str) -> DataFrame | None:
     """All rows that loads set aside for a missing key, with their ``load_id``; None if there
     are none."""
