@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.llm.components import connected_components, unite
+from tidemart.llm.components import connected_components, spread_join, unite
 from tidemart.session import ensure_checkpoint_dir
 
 LAST = 2**63 - 1               # stands for a missing id
@@ -143,11 +143,17 @@ def embedding_groups(vectors: DataFrame, similarity: float = 0.9, recall: float
     groups = connected_components(links.select("a", "b"))
     classes = (classes.drop("v").join(links.groupBy("a").agg(F.sum("links").alias("links")).withColumnRenamed("a", "node"),
                                       "node", "left")
-               .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    least = classes.groupBy("component").agg(F.min("first").alias("component_id"))
-    found = classes.join(least, "component").select(
-        "node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
-    component = F.coalesce("component_id", "id")
-    return rows.drop("v").join(found, "node", "left").select(
-        F.nullif(F.col("id"), F.lit(LAST)).alias(id_column), F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.nullif(component, F.lit(LAST)).alias("component_id"), (F.col("id") == component).alias("kept"))
+               .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")).checkpoint())
+    # Only ids and hashes from here on.
+    rows = rows.select("id", "node").checkpoint()
+    total = rows.count()
+    least = classes.groupBy("component").agg(F.min("first").alias("component_id"), F.count("*").alias("members"))
+    found = spread_join(classes, least, "component", total).select(
+        "node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id",
+        F.col("copies").alias("members"))
+    joined = spread_join(rows.where("node IS NOT NULL"), found, "node", total).select("id", "n_links", "component_id")
+    alone = rows.where("node IS NULL").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    return joined.union(alone).select(
+        F.nullif(F.col("id"), F.lit(LAST)).alias(id_column), "n_links",
+        F.nullif(F.col("component_id"), F.lit(LAST)).alias("component_id"),
+        (F.col("id") == F.col("component_id")).alias("kept"))

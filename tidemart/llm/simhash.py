@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.llm.components import connected_components, unite
+from tidemart.llm.components import connected_components, spread_join, unite
 from tidemart.session import ensure_checkpoint_dir
 
 SEED = 42
@@ -79,22 +79,25 @@ def links_in_shards(shards: np.ndarray, bits: np.ndarray, distance: int) -> tupl
 
 
 def near_duplicates(fingerprints: DataFrame, distance: int) -> DataFrame:
-    """Group rows of ``id`` and ``bits`` whose fingerprints are linked, directly or not."""
+    """Group stored rows of ``id`` and ``bits`` whose fingerprints are linked, directly or not."""
     def linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame({"shard": [], "bits": []}, dtype=np.int64), *batches])
         a, b = links_in_shards(rows["shard"].to_numpy(np.int64), rows["bits"].to_numpy(np.int64).view(np.uint64),
                                distance)
         yield pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    classes = fingerprints.groupBy("bits").agg(F.min("id").alias("first"))
+    classes = fingerprints.groupBy("bits").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     shards = F.array(*[F.xxhash64(F.lit(n), F.col("bits").bitwiseAND(F.lit(m - (m >> 63 << 64))))
                        for n, m in enumerate(shard_masks(distance))])
     links = (classes.select("bits", F.explode(shards).alias("shard")).repartition("shard")
              .mapInPandas(linked, "a long, b long"))
     groups = connected_components(links).withColumnRenamed("node", "bits")
-    classes = classes.join(groups, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
-    least = classes.groupBy("component").agg(F.min("first").alias("component_id"))
-    return fingerprints.join(classes.join(least, "component").select("bits", "component_id"), "bits")
+    classes = (classes.join(groups, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
+               .checkpoint())
+    total = fingerprints.count()
+    least = classes.groupBy("component").agg(F.min("first").alias("component_id"), F.count("*").alias("members"))
+    found = spread_join(classes, least, "component", total).select("bits", "component_id", F.col("copies").alias("members"))
+    return spread_join(fingerprints, found, "bits", total)
 
 
 def simhash_groups(docs: DataFrame, shingle: int = 3, distance: int = 3, id_column: str = "doc_id",
