@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+import time
 from functools import cache
 
 import numpy as np
@@ -55,3 +57,27 @@ def test_byte_pair_ids_equal_the_library(model):
     own = SentencePieceProcessor(model_file=model)
     got = pe.Encoder(pe.piece_table(model), unigram=False).encode(texts)
     assert [ids.tolist() for ids in got] == own.encode(texts)
+
+
+def test_long_words_equal_the_library(model):
+    """Unbroken text: made-up encoded data, one repeated letter, and scripts without spaces."""
+    draw = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/"
+    texts = ["".join(draw.choices(letters, k=5000)), "a" * 3001, "漢字仮名交じり文" * 200, "สวัสดีครับ" * 150, " " * 900 + "end",
+             "".join(prose(3, 900).split()), "😀é\n" * 300, "internationalisationoftokenization" * 30]
+    own = SentencePieceProcessor(model_file=model)
+    got = pe.Encoder(pe.piece_table(model), unigram=False).encode(texts)
+    assert [ids.tolist() for ids in got] == own.encode(texts)
+
+
+def test_time_grows_with_the_length_of_a_word(model):
+    encoder, draw = pe.Encoder(pe.piece_table(model), unigram=False), random.Random(9)
+
+    def seconds(size):
+        text = "".join(draw.choices("etaoinshrdlucmfw", k=size))
+        start = time.process_time()
+        encoder.encode([text])
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(400_000) < 40 * seconds(40_000)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,15 +27,18 @@ from tidemart.llm.repeats import Names, mix
 SPACE = "▁"
 WORD = regex.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 CACHED_WORDS = 400_000
+LONG_WORD = 200                # characters; longer words are joined one by one and not remembered
 LATTICE_TEXTS = 300            # texts whose new words are solved at once
 LAST = 2**63 - 1               # stands for a missing id
 
 
 @dataclass(frozen=True)
 class PieceTable:
-    """The pieces of a model: by length, their names in order with ids and scores."""
+    """The pieces of a model: by length, their names in order with ids and scores, and by text
+    their negative scores and ids."""
     pieces: list[str]
     by_length: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+    known: dict[str, tuple[float, int]]
     byte_ids: np.ndarray
     unknown_score: float
 
@@ -57,7 +62,8 @@ def piece_table(path: str) -> PieceTable:
         scores = np.array([model.get_score(int(i)) for i in some[order]])
         by_length[length] = (names[order], some[order], scores)
     byte_ids = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
-    return PieceTable(pieces, by_length, byte_ids, min(s.min() for *_, s in by_length.values()) - 10)
+    known = {pieces[i]: (-model.get_score(i), i) for i in own}
+    return PieceTable(pieces, by_length, known, byte_ids, min(s.min() for *_, s in by_length.values()) - 10)
 
 
 @dataclass(frozen=True)
@@ -143,6 +149,29 @@ def joined_paths(found: Lattice, table: PieceTable) -> tuple[np.ndarray, np.ndar
     return starts, piece[starts]
 
 
+def joined_word(word: str, table: PieceTable) -> bytes:
+    """The ids that ``joined_paths`` chooses for one word, as 32-bit numbers.  Neighbours that
+    form a piece wait in a heap, so time grows in proportion to the length of the word."""
+    size, known = len(word), table.known
+    after, before = [*range(1, size + 1), -1], list(range(-1, size))      # neighbours of each start
+    ids = [known[c][1] if c in known else -1 for c in word]
+    found = ((a, known.get(word[a:a + 2])) for a in range(size - 1))
+    pairs = [(pair[0], a, a + 2, pair[1]) for a, pair in found if pair]
+    heapify(pairs)
+    while pairs:
+        _, a, end, piece = heappop(pairs)
+        middle = after[a]
+        if middle < 0 or after[middle] != end:
+            continue                                                      # a neighbour was joined elsewhere
+        after[a], before[end], ids[a], after[middle] = end, a, piece, -1
+        for left, right in ((before[a], end), (a, after[end])):
+            if left >= 0 and right > left and (found := known.get(word[left:right])):
+                heappush(pairs, (found[0], left, right, found[1]))
+    starts = [a for a in range(size) if after[a] > 0]
+    parts = ([ids[a]] if ids[a] >= 0 else table.byte_ids[list(word[a].encode())] for a in starts)
+    return np.fromiter(chain.from_iterable(parts), "<i4").tobytes()
+
+
 def encode_words(words: list[str], table: PieceTable, unigram: bool) -> Iterator[bytes]:
     """Each word's ids as 32-bit numbers."""
     found = lattice(words, table)
@@ -170,10 +199,14 @@ class Encoder:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         split = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        new = list({w for words in split for w in words} - self.known.keys())
+        new = list({w for words in split for w in words if self.remembers(w)} - self.known.keys())
         if new:
             self.known.update(zip(new, encode_words(new, self.table, self.unigram), strict=True))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<i4") for words in split]
+        return [np.frombuffer(b"".join(self.known[w] if self.remembers(w) else joined_word(w, self.table) for w in words),
+                              "<i4") for words in split]
+
+    def remembers(self, word: str) -> bool:
+        return self.unigram or len(word) <= LONG_WORD
 
 
 @lru_cache(maxsize=1)
