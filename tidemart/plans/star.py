@@ -20,6 +20,7 @@ from tidemart.functions.keys import date_key, hash_key, prefixed_key
 from tidemart.functions.text import SPACE_CLASS, split_first_space
 from tidemart.operators.joins import left_join_on_key
 from tidemart.operators.quality import apply_rules
+from tidemart.operators.spread import spread, task_count
 from tidemart.plans.rulesets import RULES
 from tidemart.sources.catalog import MEDIA, SOURCES, TRADE
 
@@ -247,14 +248,16 @@ def build_dim_products(track: DataFrame, genre: DataFrame, products: DataFrame,
 
 # --- fact --------------------------------------------------------------------
 
-def distinct_lines(lines: DataFrame, order_id: str, line_id: str) -> DataFrame:
-    """Lines that name an order, without repeated copies.
+def lines_with_headers(lines: DataFrame, headers: DataFrame, order_id: str, line_id: str) -> DataFrame:
+    """Lines joined to their order header, both without repeated copies.
 
-    Copies repeat the order id too, so one shuffle by order serves both this step
-    and the join to the order headers.
+    Copies of a line repeat the order id too, so one shuffle of each table by order serves
+    both steps, over as many tasks as the lines need.
     """
-    return (lines.filter(F.col(order_id).isNotNull()).repartition(order_id)
-            .dropDuplicates([order_id, line_id]))
+    tasks = task_count(lines.sparkSession, lines.count())
+    named = F.col(order_id).isNotNull()
+    return (spread(lines.filter(named), order_id, tasks).dropDuplicates([order_id, line_id])
+            .join(spread(headers.filter(named), order_id, tasks).dropDuplicates([order_id]), order_id, "inner"))
 
 
 def media_fact(invoice: DataFrame, invoice_line: DataFrame, customer: DataFrame | None,
@@ -265,18 +268,15 @@ def media_fact(invoice: DataFrame, invoice_line: DataFrame, customer: DataFrame
     support rep comes from the invoice's customer.  Without a customer table
     the result has no ``employee_id``.
     """
-    headers = (invoice.select("InvoiceId", "CustomerId", "InvoiceDate")
-               .filter(F.col("InvoiceId").isNotNull()))
+    headers = invoice.select("InvoiceId", "CustomerId", "InvoiceDate")
     if customer is not None:
         # The rep lookup runs before the copies are collapsed, so rows without a
         # customer bypass the join by a second pruned scan rather than a second
         # shuffle; copies of an invoice give identical rows and collapse after.
         reps = customer.select(F.col("CustomerId").alias("_cust_id"), "SupportRepId")
         headers = left_join_on_key(headers, reps, "CustomerId", "_cust_id")
-    headers = headers.dropDuplicates(["InvoiceId"])
-    lines = distinct_lines(invoice_line.select("InvoiceLineId", "InvoiceId", "TrackId", "UnitPrice",
-                                               "Quantity"), "InvoiceId", "InvoiceLineId")
-    joined = lines.join(headers, "InvoiceId", "inner")
+    lines = invoice_line.select("InvoiceLineId", "InvoiceId", "TrackId", "UnitPrice", "Quantity")
+    joined = lines_with_headers(lines, headers, "InvoiceId", "InvoiceLineId")
     sid = F.lit(MEDIA.source_id)
     order_id = prefixed_key(MEDIA.prefix, F.col("InvoiceId"), _dtype(invoice, "InvoiceId"))
     product_id = prefixed_key(MEDIA.prefix, F.col("TrackId"), _dtype(invoice_line, "TrackId"))
@@ -302,15 +302,12 @@ def media_fact(invoice: DataFrame, invoice_line: DataFrame, customer: DataFrame
 
 def trade_fact(orders: DataFrame, order_details: DataFrame, with_line_id: bool = False) -> DataFrame:
     """Trade order lines at line grain, joined to their order header."""
-    headers = (orders.select("OrderID", "CustomerID", "EmployeeID", "OrderDate")
-               .filter(F.col("OrderID").isNotNull())
-               .dropDuplicates(["OrderID"]))
+    headers = orders.select("OrderID", "CustomerID", "EmployeeID", "OrderDate")
     discount_present = "Discount" in order_details.columns
     detail_cols = ["LineId", "OrderID", "ProductID", "UnitPrice", "Quantity"]
     if discount_present:
         detail_cols.append("Discount")
-    lines = distinct_lines(order_details.select(*detail_cols), "OrderID", "LineId")
-    joined = lines.join(headers, "OrderID", "inner")
+    joined = lines_with_headers(order_details.select(*detail_cols), headers, "OrderID", "LineId")
     sid = F.lit(TRADE.source_id)
     order_id = prefixed_key(TRADE.prefix, F.col("OrderID"), _dtype(orders, "OrderID"))
     product_id = prefixed_key(TRADE.prefix, F.col("ProductID"), _dtype(order_details, "ProductID"))
