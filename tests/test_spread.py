@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tidemart.operators import spread
+from tidemart.plans.checks import repeated_ids
 from tidemart.plans.star import trade_fact
 
 
@@ -18,3 +19,11 @@ def test_fact_tasks_hold_a_bounded_number_of_lines(spark, monkeypatch):
     sizes = [r["count"] for r in fact.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 6000
     assert max(sizes) < 400
+
+
+def test_repeated_ids_are_counted_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 200)
+    rows = spark.range(6000).selectExpr("id % 3000 AS OrderID", "id % 2 AS Freight")
+    sizes = [r["count"] for r in repeated_ids(rows, "t").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000
+    assert max(sizes) < 200

@@ -13,6 +13,7 @@ from tidemart.functions.keys import date_key, hash_key, prefixed_key
 from tidemart.functions.text import SPACE_CLASS, join_names, split_first_space
 from tidemart.operators.joins import anti_join_on_key
 from tidemart.operators.quality import apply_rules
+from tidemart.operators.spread import spread
 from tidemart.plans.rulesets import RULES
 from tidemart.plans.star import CALENDAR_END, CALENDAR_START, FACT_ORDERS_SQL
 from tidemart.sources.catalog import MEDIA, TRADE
@@ -152,10 +153,11 @@ def repeated_ids(df: DataFrame, table_name: str) -> DataFrame:
     """Ids on two or more rows, with copies and distinct full rows among them.
 
     Identical rows are first collapsed by a group-by over all columns (NULL and
-    NaN compare equal there), then counted per id.
+    NaN compare equal there), then counted per id.  One shuffle by id, over as many
+    tasks as the rows need, serves both steps.
     """
     first = df.columns[0]
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    rows = spread(df, first).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (rows.groupBy(F.col(first).alias("id"))
             .agg(F.sum("_n").cast("long").alias("copies"),
                  F.count(F.lit(1)).alias("distinct_rows"))
