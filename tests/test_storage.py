@@ -208,3 +208,19 @@ def test_full_refresh_replaces_the_table(spark, work_dir):
     mart.full_refresh(spark, work_dir, "kv",
                       spark.createDataFrame([(2, "b"), (2, "b")], "k long, v string"), schema=schema)
     assert _rows(mart.read_table(spark, work_dir, "kv")) == [(2, "b"), (2, "b")]
+
+
+def test_a_merge_shuffles_batch_and_stored_rows_once(spark, work_dir, monkeypatch):
+    seen, write = [], parts.write_parts
+
+    def watch(rows, *args, **kwargs):
+        seen.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, *args, **kwargs)
+
+    monkeypatch.setattr(parts, "write_parts", watch)
+    for quantity in (1, 2):
+        mart.upsert(spark, work_dir, "fact_orders", _lines(spark, (1, "CH_1", "CH_1", quantity, 5), (1, "CH_1", "CH_1", 9, 4)),
+                    order_by="line_id")
+    assert [plan.count("Exchange ") for plan in seen] == [1, 1]
+    assert all("Exchange rangepartitioning(part#" in plan for plan in seen)
+    assert [r.quantity for r in mart.read_table(spark, work_dir, "fact_orders").collect()] == [2]

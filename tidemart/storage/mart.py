@@ -9,7 +9,7 @@ see the table before or after a load, never between, and reloading the same
 batch gives the same table.  One writer per table at a time.
 
 A batch is built once, into a staging folder that the merge removes again.  The
-merge itself is one aggregation over the stored rows and the batch.
+merge itself is one aggregation over the stored rows and the batch, with one shuffle.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, Stri
                                StructField, StructType)
 
 from tidemart.operators.dedup import keep_last
+from tidemart.operators.spread import task_count
 from tidemart.session import fresh_dir
 from tidemart.storage import fs, parts, versioned
 
@@ -162,35 +163,47 @@ def upsert(spark: SparkSession, mart_root: str, table: str, batch: DataFrame,
             StructField(order_by, batch.schema[order_by].dataType, True)])
     root = table_root(mart_root, table)
     staging = fresh_dir(spark, "batch")
-    batch.write.parquet(staging)
+    batch.write.option("compression", "zstd").parquet(staging)
     batch = spark.read.schema(batch.schema).parquet(staging)
 
     bad = null_key_rows(batch, keys)
-    rejects = batch.filter(bad).count()
+    rows, rejects = batch.agg(F.count("*"), F.count_if(bad)).first()
     if rejects:
         load = f"load={load_id or uuid.uuid4().hex}"
         versioned.write_version(batch.filter(bad), f"{rejects_root or f'{root}_rejects'}/{load}")
     columns = stored_schema.fieldNames()
-    carried = columns + ([order_by] if order_by and order_by not in columns else [])
-    order = F.col(order_by) if order_by else F.struct(*[F.col(c) for c in columns])
-    fresh = keep_last(batch.filter(~bad).select(*carried), keys, order)
-    merged = conform(fresh, stored_schema)
+    fresh = batch.filter(~bad).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in stored_schema.fields],
+                                      *([order_by] if order_by and order_by not in columns else []))
     state = part = None
     if table in PARTED:
         state = parts.current_list(spark, root)
         settings = state.settings if state else {"orders_per_part": orders_per_part}
         part = PARTED[table](**settings)
-        touched = {r.part for r in batch.filter(~bad).select(part.alias("part")).distinct().collect()} if state else set()
+        touched = {r.part for r in fresh.select(part.alias("part")).distinct().collect()} if state else set()
         stored = state and parts.read_parts(spark, root, state, touched)
     else:
         stored = versioned.read_current(spark, root)
+    # Batch and stored rows meet in one grouping.  A struct is never NULL, so rows without an
+    # order still count as least.
+    order = F.col(order_by) if order_by else F.struct(*columns)
+    latest = F.struct(order, "_new") if keep_order else F.struct("_new", order)
+    both, keyless = fresh.withColumn("_new", F.lit(True)), None
     if stored is not None:
-        both = stored.withColumn("_new", F.lit(False)).unionByName(
-            merged.withColumn("_new", F.lit(True)), allowMissingColumns=True)
-        # A struct is never NULL, so rows without an order still count as least.
-        latest = F.struct(order_by, "_new") if keep_order else F.col("_new")
         # A full refresh may have stored rows without a key; they stay as they are.
-        merged = keep_last(both, keys, latest).unionByName(both.filter(null_key_rows(both, keys))).drop("_new")
+        keyless = stored.filter(null_key_rows(stored, keys))
+        both = both.unionByName(stored.filter(~null_key_rows(stored, keys)).withColumn("_new", F.lit(False)),
+                                allowMissingColumns=True)
+    if part is None:
+        merged = keep_last(both, keys, latest)
+    else:
+        # Ranges of orders within the parts serve the grouping and the files alike, and
+        # neighbouring lines of an order compress well on their way.
+        tasks = task_count(spark, rows + (stored.count() if stored is not None else 0))
+        merged = keep_last(both.withColumn(parts.PART, part).repartitionByRange(tasks, parts.PART, *keys[:2]),
+                           [parts.PART, *keys], latest)
+    merged = merged.drop("_new") if order_by is None or order_by in columns else merged.drop("_new", order_by)
+    if keyless is not None and not keyless.isEmpty():
+        merged = merged.drop(parts.PART).unionByName(keyless, allowMissingColumns=True)
     if part is None:
         versioned.write_version(merged, root, sort_by=keys)
     elif touched or not state:

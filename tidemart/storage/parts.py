@@ -58,12 +58,15 @@ def write_parts(rows: DataFrame, root: str, part: Column, settings: dict | None
 
     Parts of ``kept_from`` that the rows do not touch stay as they are; without it the rows
     are the whole table.  Large parts are written by several tasks and small ones together.
+    Rows that have the column ``part`` already lie together by part, and are not dealt again.
     """
     spark = rows.sparkSession
     before = current_list(spark, root)
     folder = f"data/{uuid.uuid4().hex}"
-    (rows.withColumn(PART, part).hint("rebalance", PART).sortWithinPartitions(PART, *sort_by)
-     .write.partitionBy(PART).parquet(f"{root}/{folder}"))
+    dealt = rows if PART in rows.columns else rows.withColumn(PART, part).hint("rebalance", PART)
+    rows = rows.drop(PART)
+    (dealt.sortWithinPartitions(PART, *sort_by).write.option("compression", "zstd")
+     .partitionBy(PART).parquet(f"{root}/{folder}"))
     written = {name.split("=", 1)[1]: f"{folder}/{name}" for name in fs.child_dirs(spark, f"{root}/{folder}")
                if name.startswith(f"{PART}=")}
     state = PartList((before.number if before else 0) + 1, rows.schema,
