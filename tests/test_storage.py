@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import pathlib
 
 import pytest
@@ -224,3 +225,18 @@ def test_a_merge_shuffles_batch_and_stored_rows_once(spark, work_dir, monkeypatc
     assert [plan.count("Exchange ") for plan in seen] == [1, 1]
     assert all("Exchange rangepartitioning(part#" in plan for plan in seen)
     assert [r.quantity for r in mart.read_table(spark, work_dir, "fact_orders").collect()] == [2]
+
+
+def test_a_merge_builds_the_sales_key_after_its_shuffle(spark, work_dir, monkeypatch):
+    seen, write = [], parts.write_parts
+
+    def watch(rows, *args, **kwargs):
+        seen.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, *args, **kwargs)
+
+    monkeypatch.setattr(parts, "write_parts", watch)
+    for quantity in (1, 2):
+        mart.upsert(spark, work_dir, "fact_orders", _lines(spark, (1, "CH_1", "CH_7", quantity, 5)), order_by="line_id")
+    assert all("sales_key" in plan and "sales_key" not in plan.split("Exchange ")[1] for plan in seen)
+    expected = int(hashlib.md5(b"1|CH_1|CH_7").hexdigest()[:15], 16)
+    assert [r.sales_key for r in mart.read_contract(spark, work_dir, "fact_orders").collect()] == [expected]

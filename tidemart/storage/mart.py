@@ -10,6 +10,7 @@ batch gives the same table.  One writer per table at a time.
 
 A batch is built once, into a staging folder that the merge removes again.  The
 merge itself is one aggregation over the stored rows and the batch, with one shuffle.
+Columns that follow from the key are built after it: a hash does not compress.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
+from tidemart.functions.keys import hash_key
 from tidemart.operators.dedup import keep_last
 from tidemart.operators.spread import task_count
 from tidemart.session import fresh_dir
@@ -102,6 +104,10 @@ def order_part(orders_per_part: int) -> Column:
 PARTED = {"fact_orders": order_part}
 
 
+# Columns whose values follow from a row's key.
+DERIVED = {"fact_orders": {"sales_key": lambda: hash_key(*map(F.col, MART_TABLES["fact_orders"][1]))}}
+
+
 def create_if_absent(spark: SparkSession, mart_root: str, table: str,
                      schema: StructType | None = None) -> None:
     """Create the typed table as an empty first version when it has none."""
@@ -152,7 +158,8 @@ def upsert(spark: SparkSession, mart_root: str, table: str, batch: DataFrame,
     row with a smaller order, so the result does not depend on the order in which
     batches arrive; rows stored without an order lose to those that have one.
 
-    ``orders_per_part`` counts only for a fact table that this load creates.
+    ``orders_per_part`` counts only for a fact table that this load creates.  The fact's
+    ``sales_key`` is built from the key here, whatever the batch holds.
     """
     default_schema, default_keys = MART_TABLES.get(table, (None, None))
     schema = schema or default_schema
@@ -161,8 +168,11 @@ def upsert(spark: SparkSession, mart_root: str, table: str, batch: DataFrame,
     if (keep_order or table in MART_TABLES) and order_by and order_by not in schema.fieldNames():
         stored_schema = StructType(list(schema.fields) + [
             StructField(order_by, batch.schema[order_by].dataType, True)])
+    derived = {c: build() for c, build in DERIVED.get(table, {}).items() if c in schema.fieldNames()}
+    columns = [c for c in stored_schema.fieldNames() if c not in derived]
     root = table_root(mart_root, table)
     staging = fresh_dir(spark, "batch")
+    batch = batch.drop(*derived)
     batch.write.option("compression", "zstd").parquet(staging)
     batch = spark.read.schema(batch.schema).parquet(staging)
 
@@ -170,9 +180,8 @@ def upsert(spark: SparkSession, mart_root: str, table: str, batch: DataFrame,
     rows, rejects = batch.agg(F.count("*"), F.count_if(bad)).first()
     if rejects:
         load = f"load={load_id or uuid.uuid4().hex}"
-        versioned.write_version(batch.filter(bad), f"{rejects_root or f'{root}_rejects'}/{load}")
-    columns = stored_schema.fieldNames()
-    fresh = batch.filter(~bad).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in stored_schema.fields],
+        versioned.write_version(batch.filter(bad).withColumns(derived), f"{rejects_root or f'{root}_rejects'}/{load}")
+    fresh = batch.filter(~bad).select(*[F.col(c).cast(stored_schema[c].dataType).alias(c) for c in columns],
                                       *([order_by] if order_by and order_by not in columns else []))
     state = part = None
     if table in PARTED:
@@ -191,8 +200,8 @@ def upsert(spark: SparkSession, mart_root: str, table: str, batch: DataFrame,
     if stored is not None:
         # A full refresh may have stored rows without a key; they stay as they are.
         keyless = stored.filter(null_key_rows(stored, keys))
-        both = both.unionByName(stored.filter(~null_key_rows(stored, keys)).withColumn("_new", F.lit(False)),
-                                allowMissingColumns=True)
+        both = both.unionByName(stored.filter(~null_key_rows(stored, keys)).drop(*derived)
+                                .withColumn("_new", F.lit(False)), allowMissingColumns=True)
     if part is None:
         merged = keep_last(both, keys, latest)
     else:
@@ -202,6 +211,8 @@ def upsert(spark: SparkSession, mart_root: str, table: str, batch: DataFrame,
         merged = keep_last(both.withColumn(parts.PART, part).repartitionByRange(tasks, parts.PART, *keys[:2]),
                            [parts.PART, *keys], latest)
     merged = merged.drop("_new") if order_by is None or order_by in columns else merged.drop("_new", order_by)
+    if derived:
+        merged = merged.withColumns(derived).select(*stored_schema.fieldNames(), *([parts.PART] if part is not None else []))
     if keyless is not None and not keyless.isEmpty():
         merged = merged.drop(parts.PART).unionByName(keyless, allowMissingColumns=True)
     if part is None:
