@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tidemart import jobs
 from tidemart.operators import pairs
 from tidemart.plans.purchasing import recent_demand
-from tidemart.plans.reconciliation import reconcile
-from tidemart.sources.catalog import Tables
+from tidemart.plans.reconciliation import reconcile, source_outcomes
+from tidemart.sources.catalog import TRADE, Tables
 from tidemart.sources.sql import query_sources
 from tidemart.storage import mart
 
@@ -63,3 +63,14 @@ def test_any_query_text_runs_and_keeps_the_callers_views(spark, small_dir):
     spark.catalog.dropTempView("media_genre")
     with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
         query_sources(spark, small_dir, "SELECT * FROM media_customer, no_such_table")
+
+
+def test_lines_are_accounted_for_without_carrying_counts_of_copies(spark):
+    lines = spark.createDataFrame([(1, 1, 7, 2.0, 1), (1, 1, 7, 2.0, 1), (2, 9, 7, 3.0, 1)],
+                                  "LineId long, OrderID long, ProductID long, UnitPrice double, Quantity int")
+    found = source_outcomes(lines, spark.createDataFrame([(1,)], "OrderID long"), TRADE, "LineId", "OrderID", "ProductID")
+    assert {o.outcome: (o.line_count, o.gross_amount) for o in found.first().outcomes} == {
+        "copy": (1, 2.0), "no_header": (1, 3.0), "no_product": (0, 0.0), "replaced": (0, 0.0), "loaded": (1, 2.0)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    per_line = [row for row in plan.splitlines() if "partial_max(" in row and "LineId" in row]
+    assert per_line and not any("partial_count(" in row or "partial_sum(" in row for row in per_line)

@@ -24,13 +24,13 @@ def source_outcomes(lines: DataFrame, headers: DataFrame, source: SourceSystem,
 
     Lines are reduced to one row per line id, then to one per order and product, both with
     partial aggregation, so neither a much copied line nor a popular product fills a task.
+    Further copies are what the other outcomes leave of all rows, so no count of them travels
+    with the lines.
     """
     amount = F.col("UnitPrice") * F.col("Quantity")
     amount = F.coalesce(F.when(~F.isnan(amount), amount), F.lit(0.0)).cast("decimal(28,10)")
     row = F.struct(F.col(order_id).alias("o"), F.col(product_id).alias("p"), amount.alias("amount"))
-    once = (lines.groupBy(F.col(line_id).alias("line"))
-            .agg(F.max(row).alias("row"), (F.count("*") - 1).alias("copies"), F.sum(amount).alias("all"))
-            .select("line", "row.*", "copies", (F.col("all") - F.col("row.amount")).alias("copied")))
+    once = lines.groupBy(F.col(line_id).alias("line")).agg(F.max(row).alias("row")).select("line", "row.*")
     known = headers.select(F.col(order_id).alias("o")).where("o IS NOT NULL").distinct().withColumn("known", F.lit(True))
     # A line without an order id matches no header; it takes no part in the join.
     placed = once.where("o IS NOT NULL").join(known, "o", "left").unionByName(
@@ -41,25 +41,30 @@ def source_outcomes(lines: DataFrame, headers: DataFrame, source: SourceSystem,
                .groupBy("fate", F.when(F.col("fate") == "loaded", F.col("o")).alias("o"),
                         F.when(F.col("fate") == "loaded", F.col("p")).alias("p"))
                .agg(F.count("*").alias("n"), F.sum("amount").alias("total"), F.max("line").alias("line"),
-                    F.max_by("amount", "line").alias("last"), F.sum("copies").alias("copies"),
-                    F.sum("copied").alias("copied")))
+                    F.max_by("amount", "line").alias("last")))
     loaded = F.col("fate") == "loaded"
 
     def total(value, when=None):
         value = value if when is None else F.when(when, value)
         return F.coalesce(F.sum(value), F.lit(0))
 
+    def outcome(name: str, count: Column, money: Column) -> Column:
+        return F.struct(F.lit(name).alias("outcome"), count.cast("long").alias("line_count"),
+                        money.cast("double").alias("gross_amount"))
+
     sums = {
-        "copy": (total(F.col("copies")), total(F.col("copied"))),
         **{name: (total(F.col("n"), F.col("fate") == name), total(F.col("total"), F.col("fate") == name))
            for name in ("no_header", "no_product")},
         "replaced": (total(F.col("n") - 1, loaded), total(F.col("total") - F.col("last"), loaded)),
         "loaded": (total(F.lit(1), loaded), total(F.col("last"), loaded)),
     }
     hashes = line_hash(prefixed_key(source.prefix, F.col("o")), prefixed_key(source.prefix, F.col("p")), F.col("line"))
-    return grouped.agg(total(hashes, loaded).alias("hash"), F.array(*[
-        F.struct(F.lit(name).alias("outcome"), count.cast("long").alias("line_count"),
-                 money.cast("double").alias("gross_amount")) for name, (count, money) in sums.items()]).alias("outcomes"))
+    distinct = grouped.agg(total(hashes, loaded).alias("hash"), total(F.col("n")).alias("n"),
+                              total(F.col("total")).alias("total"),
+                              F.array(*[outcome(name, *found) for name, found in sums.items()]).alias("outcomes"))
+    rows = lines.agg(F.count("*").alias("rows"), total(amount).alias("amount"))
+    copies = outcome("copy", F.col("rows") - F.col("n"), F.col("amount") - F.col("total"))
+    return distinct.crossJoin(rows).select("hash", F.concat(F.array(copies), "outcomes").alias("outcomes"))
 
 
 def reconcile(spark: SparkSession, tables, mart_root: str) -> DataFrame:
