@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tidemart.operators import spread
+from tidemart.operators.pairs import dealt_blocks
 from tidemart.plans.checks import repeated_ids
 from tidemart.plans.star import trade_fact
 
@@ -27,3 +28,12 @@ def test_repeated_ids_are_counted_in_bounded_tasks(spark, monkeypatch):
     sizes = [r["count"] for r in repeated_ids(rows, "t").groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 3000
     assert max(sizes) < 200
+
+
+def test_groups_meet_their_items_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 200)
+    held = spark.range(6000).selectExpr("id % 1500 AS g", "id AS a")
+    for rows in dealt_blocks(held):
+        sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 6000
+        assert max(sizes) < 400
