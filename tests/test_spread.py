@@ -30,6 +30,11 @@ def test_repeated_ids_are_counted_in_bounded_tasks(spark, monkeypatch):
     assert max(sizes) < 200
 
 
+def test_tasks_of_medium_tables_are_as_full_as_those_of_large_ones(spark):
+    shares = [rows / spread.task_count(spark, rows) for rows in (4_000_000, 400_000_000)]
+    assert shares[1] < 1.1 * shares[0] <= 1.1 * 250_000
+
+
 def test_groups_meet_their_items_in_bounded_tasks(spark, monkeypatch):
     monkeypatch.setattr(spread, "ROWS_PER_TASK", 200)
     held = spark.range(6000).selectExpr("id % 1500 AS g", "id AS a")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-ROWS_PER_TASK = 500_000
+ROWS_PER_TASK = 250_000
 
 
 def task_count(spark: SparkSession, rows: int) -> int:
