@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tidemart.operators import spread
 from tidemart.operators.pairs import dealt_blocks
-from tidemart.plans.checks import repeated_ids
+from tidemart.plans.checks import repeated_ids, sales_key_hash
 from tidemart.plans.star import trade_fact
 
 
@@ -30,6 +30,15 @@ def test_repeated_ids_are_counted_in_bounded_tasks(spark, monkeypatch):
     assert max(sizes) < 200
 
 
+def test_sales_keys_are_compared_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 200)
+    fact = spark.range(6000).selectExpr("2 AS source_system_id", "concat('NW_', id % 3000) AS source_order_id",
+                                        "'NW_1' AS product_id")
+    sizes = [r["count"] for r in sales_key_hash(fact).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000
+    assert max(sizes) < 200
+
+
 def test_tasks_of_medium_tables_are_as_full_as_those_of_large_ones(spark):
     shares = [rows / spread.task_count(spark, rows) for rows in (4_000_000, 400_000_000)]
     assert shares[1] < 1.1 * shares[0] <= 1.1 * 250_000

@@ -61,17 +61,18 @@ def order_date_keys(invoice: DataFrame, orders: DataFrame) -> DataFrame:
                        in_calendar.alias("in_calendar"))
 
 
-def sales_key_hash(fact: DataFrame) -> DataFrame:
+def sales_key_hash(fact: DataFrame, tasks: int | None = None) -> DataFrame:
     """The hash key of each distinct fact grain and how many grains share it.
 
     Rows are hash-partitioned by the key once; the distinct step and the
-    per-key window both reuse that partitioning, so there is a single shuffle.
+    per-key window both reuse that partitioning, so there is a single shuffle.  It deals
+    them to ``tasks``, by default as many as the rows of the fact need.
     """
     grains = fact.select("source_system_id", "source_order_id", "product_id")
     keyed = grains.withColumn("sales_key", hash_key(F.col("source_system_id"),
                                                     F.col("source_order_id"),
                                                     F.col("product_id")))
-    distinct = keyed.repartition("sales_key").dropDuplicates(
+    distinct = spread(keyed, "sales_key", tasks).dropDuplicates(
         ["sales_key", "source_system_id", "source_order_id", "product_id"])
     return distinct.withColumn(
         "grains_sharing_key", F.count(F.lit(1)).over(Window.partitionBy("sales_key")))
