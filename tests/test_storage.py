@@ -240,3 +240,22 @@ def test_a_merge_builds_the_sales_key_after_its_shuffle(spark, work_dir, monkeyp
     assert all("sales_key" in plan and "sales_key" not in plan.split("Exchange ")[1] for plan in seen)
     expected = int(hashlib.md5(b"1|CH_1|CH_7").hexdigest()[:15], 16)
     assert [r.sales_key for r in mart.read_contract(spark, work_dir, "fact_orders").collect()] == [expected]
+
+
+def test_a_merge_carries_only_amounts_that_do_not_follow(spark, work_dir, monkeypatch):
+    seen, keep_last = [], mart.keep_last
+
+    def watch(rows, *args):
+        seen.extend(r.sales_amount for r in rows.collect())
+        return keep_last(rows, *args)
+
+    monkeypatch.setattr(mart, "keep_last", watch)
+    amounts = {"CH_1": 2 * 0.1 * (1 - 0.2), "CH_2": 5.0, "CH_3": None, "CH_4": float("nan")}
+    rows = [(1, 20240101, "CH_9", "CH_8", product, 1, "CH_1", 0.1, 2, 0.2, amount, n)
+            for n, (product, amount) in enumerate(amounts.items())]
+    batch = spark.createDataFrame(rows, StructType([*FACT.fields, StructField("line_id", LongType())]))
+    for _ in range(2):
+        mart.upsert(spark, work_dir, "fact_orders", batch, order_by="line_id")
+    found = {r.product_id: r.sales_amount for r in mart.read_contract(spark, work_dir, "fact_orders").collect()}
+    assert str(found) == str({p: amounts[p] for p in found}) and len(found) == 4
+    assert len(seen) == 12 and amounts["CH_1"] not in seen and seen.count(5.0) == 3
