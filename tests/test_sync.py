@@ -76,6 +76,25 @@ def test_a_missing_table_is_an_error_and_no_deletion(spark, work_dir):
     assert rows(spark, target) == found and mart.read_changes(spark, target) is None
 
 
+def test_replaced_orders_hold_each_key_once_and_others_stay(spark, work_dir):
+    def fact(*lines):
+        return spark.createDataFrame([(0, 20240101, "C", "E", product, 2, order, price, 1, 0.0, price, line)
+                                      for order, product, price, line in lines],
+                                     "sales_key long, date_key int, customer_id string, employee_id string, product_id string, "
+                                     "source_system_id int, source_order_id string, unit_price double, quantity int, "
+                                     "discount double, sales_amount double, line_id long")
+
+    # A full refresh may store copies of a key and rows without one.
+    mart.full_refresh(spark, work_dir, "fact_orders", fact(
+        ("NW_1", "a", 1.0, 1), ("NW_1", "a", 2.0, 2), ("NW_1", None, 3.0, 3), ("NW_2", "a", 4.0, 4), ("NW_2", "a", 4.0, 4)))
+    orders = spark.createDataFrame([(2, "NW_1"), (2, "NW_1")], "source_system_id int, source_order_id string")
+    batch = fact(("NW_1", "a", 5.0, 5), ("NW_1", "a", 6.0, 6), ("NW_1", None, 7.0, 7))
+    assert mart.replace_orders(spark, work_dir, orders, batch, "line_id", "one") == 1
+    found = mart.read_contract(spark, work_dir, "fact_orders").select("source_order_id", "product_id", "unit_price")
+    assert sorted(map(tuple, found.collect()), key=str) == [
+        ("NW_1", "a", 6.0), ("NW_1", None, 3.0), ("NW_2", "a", 4.0), ("NW_2", "a", 4.0)]
+
+
 def test_differing_keys_see_moved_nulls_and_repeats(spark):
     schema = "k long, a string, b string"
     before = spark.createDataFrame([(1, "x", None), (2, "x", "y"), (3, "x", "y"), (3, "x", "y"), (4, "p", "q"), (4, "r", "s"),
